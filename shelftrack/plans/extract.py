@@ -13,10 +13,26 @@ from pyspark.sql import functions as F
 
 from shelftrack.functions.keys import iso_utc_text
 from shelftrack.functions.text import DEFAULT_BASE_URL, run_output_name
-from shelftrack.operators.page_chain import DEFAULT_MAX_PAGES, NO_CURSOR, page_outline, run_chain
-from shelftrack.operators.products import first_seen_items
+from shelftrack.operators.page_chain import (
+    DEFAULT_MAX_PAGES,
+    NO_CURSOR,
+    accept_page_chain,
+    breadcrumb_names,
+    page_outline,
+    run_chain,
+)
+from shelftrack.operators.products import (
+    compact_listing_7,
+    compact_listing_10,
+    explode_product_results,
+    extended_attributes,
+    first_seen_items,
+    flatten_products,
+    product_items,
+)
 from shelftrack.schemas import BOOLEAN_COLUMNS, INTEGER_COLUMNS, SNAPSHOT_COLUMNS
-from shelftrack.session import scratch_dir
+from shelftrack.session import job, scratch_dir
+from shelftrack.sources.search_pages import scan_search_pages
 from shelftrack.sources.run_files import (
     FILE_COL,
     HAS_ROW_COL,
@@ -165,33 +181,109 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_pages")
 
 
+@job
 def run_crawl_archive_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_crawl_archive(spark, _pages(spark, data_dir), scratch_dir(spark, "crawl"))
     return out["snapshots"].select("run_id", *SNAPSHOT_COLUMNS, "output_file")
 
 
+@job
 def run_write_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_crawl_archive(spark, _pages(spark, data_dir), scratch_dir(spark, "crawl"))
     return out["files"]
 
 
+@job
 def run_crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_summary(_pages(spark, data_dir))
 
 
+@job
 def run_crawl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_totals(crawl_summary(_pages(spark, data_dir)))
 
 
+@job
 def run_crawl_summary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_summary_by_category(read_table(spark, data_dir, "category_manifest"),
                                      crawl_summary(_pages(spark, data_dir)))
 
 
+@job
 def run_attach_run_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_run_context(_pages(spark, data_dir),
                               read_table(spark, data_dir, "category_manifest"))
 
 
+@job
 def run_run_output_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_output_names(_pages(spark, data_dir))
+
+
+@job
+def run_scan_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_search_pages(_pages(spark, data_dir))
+
+
+@job
+def run_accept_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accept_page_chain(_pages(spark, data_dir))
+
+
+@job
+def run_breadcrumb_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breadcrumb_names(_pages(spark, data_dir))
+
+
+@job
+def run_explode_product_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explode_product_results(_pages(spark, data_dir))
+
+
+@job
+def run_flatten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten_products(_pages(spark, data_dir))
+
+
+@job
+def run_dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_seen_items(_pages(spark, data_dir)).select("run_id", "product_id", "page_no", "pos")
+
+
+@job
+def run_compact_listing_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compact_listing_10(_pages(spark, data_dir))
+
+
+@job
+def run_compact_listing_7(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compact_listing_7(_pages(spark, data_dir))
+
+
+@job
+def run_extended_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extended_attributes(_pages(spark, data_dir))
+
+
+def _item_columns(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    return product_items(_pages(spark, data_dir)).select("run_id", "page_no", "pos", *cols)
+
+
+@job
+def run_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _item_columns(spark, data_dir, "price_min", "price_max")
+
+
+@job
+def run_multi_offer_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _item_columns(spark, data_dir, "is_multi_offer")
+
+
+@job
+def run_discount_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _item_columns(spark, data_dir, "discount_pct")
+
+
+@job
+def run_product_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _item_columns(spark, data_dir, "product_url")

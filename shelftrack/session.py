@@ -2,39 +2,70 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time, adaptive execution with
-# skew-join splitting and partition coalescing, and dynamic partition
-# overwrite so an upsert rewrites only the days it touches.
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# SQL options the jobs set on the session they are given: adaptive execution
+# (runtime join selection, skew-join splitting, partition coalescing) and no
+# constraint propagation, whose inferred-filter search grows exponentially
+# with the wide typed projections of the CSV loader.  Results do not depend
+# on them.
+JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+# Settings for sessions this package builds itself: the job settings plus UTC
+# session time and dynamic partition overwrite.
+SESSION_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "shelftrack",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply :data:`JOB_SETTINGS` to ``spark``."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
+def job(fn: Callable) -> Callable:
+    """Mark an entry point taking ``(spark, data_dir, ...)``: configures the session first."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+    return run
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
