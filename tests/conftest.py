@@ -14,8 +14,10 @@ from shelftrack.session import build_session
 def spark():
     session = build_session(master="local[4]", app_name="shelftrack-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelftrack-tests-"))
+    unset = (not session.conf.get("spark.checkpoint.dir", None)
+             and session.sparkContext.getCheckpointDir() is None)
+    if unset:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelftrack-tests-"))
     yield session
     session.stop()
 
