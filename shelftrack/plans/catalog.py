@@ -189,3 +189,27 @@ def run_payload_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_parse_category_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_category_manifest(read_table(spark, data_dir, "manifest_lines"))
 
+
+
+# The same results stated in SQL over the stored tables (DuckDB dialect); tests compare them.
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in TABLES)
+
+REQUIRED_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, product_id, scraped_at, _source_file FROM raw_products "
+    f"WHERE {c} IS NULL"
+    for c in ("product_id", "tsin", "title", "scraped_at", "_source_file", "_loaded_at"))
+
+REPEATED_OBSERVATIONS_SQL = """
+SELECT product_id, scraped_at, count(*) AS n_rows
+FROM raw_products GROUP BY product_id, scraped_at HAVING count(*) > 1
+"""
+
+REVIEW_DISTRIBUTION_SQL = """
+SELECT product_id, scraped_at, CAST(reviews AS INTEGER) AS reviews, CAST(star_sum AS INTEGER) AS star_sum
+FROM (SELECT product_id, scraped_at, reviews,
+             rating_1_star + rating_2_star + rating_3_star + rating_4_star + rating_5_star AS star_sum
+      FROM raw_products) r
+WHERE star_sum > reviews
+"""

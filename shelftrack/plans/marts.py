@@ -317,3 +317,48 @@ def run_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     models = build_marts(spark, _raw(spark, data_dir), scratch_dir(spark, "marts"))
     return models["price_intelli"]
+
+
+# The same results stated in SQL over the stored tables (DuckDB dialect); tests compare them.
+
+STAGING_SQL = """
+SELECT product_id, tsin, offer_id, title, brand, slug, product_url, department_slug,
+       category_slug, department_name, category_name,
+       CAST(price_min AS DECIMAL(28,6)) AS price_min, CAST(price_max AS DECIMAL(28,6)) AS price_max,
+       CAST(listing_price AS DECIMAL(28,6)) AS listing_price, pretty_price,
+       CAST(discount_pct AS DECIMAL(28,6)) AS discount_pct, is_multi_offer, in_stock,
+       stock_status, is_preorder, CAST(rating AS DECIMAL(28,6)) AS rating,
+       CAST(reviews AS INTEGER) AS reviews, CAST(rating_1_star AS INTEGER) AS rating_1_star,
+       CAST(rating_2_star AS INTEGER) AS rating_2_star, CAST(rating_3_star AS INTEGER) AS rating_3_star,
+       CAST(rating_4_star AS INTEGER) AS rating_4_star, CAST(rating_5_star AS INTEGER) AS rating_5_star,
+       scraped_at, _source_file, _loaded_at
+FROM raw_products
+"""
+
+PRICE_FACT_SQL = f"""
+SELECT product_id, scraped_at, price_min, price_max, listing_price, pretty_price,
+       discount_pct, is_multi_offer
+FROM ({STAGING_SQL}) s
+"""
+
+STOCK_FACT_SQL = """
+SELECT product_id, in_stock, stock_status, is_preorder, scraped_at FROM raw_products
+"""
+
+REVIEW_FACT_SQL = f"""
+SELECT product_id, rating, reviews, rating_1_star, rating_2_star, rating_3_star,
+       rating_4_star, rating_5_star, scraped_at
+FROM ({STAGING_SQL}) s
+"""
+
+CENTS_SQL = """
+SELECT product_id, scraped_at, c.cents,
+       CAST(CAST(c.cents AS DECIMAL(20,2)) * 0.01 AS DECIMAL(16,2)) AS dollars
+FROM (SELECT product_id, scraped_at, CAST(round(price_min * 100) AS BIGINT) AS cents
+      FROM raw_products WHERE price_min IS NOT NULL) c
+"""
+
+SCRAPE_DATE_SQL = """
+SELECT scraped_at, CAST(timezone('UTC', scraped_at) AS DATE) AS scrape_date
+FROM (SELECT DISTINCT scraped_at FROM raw_products) d
+"""
