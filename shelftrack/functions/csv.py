@@ -5,22 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the record is
-# a separator; one inside a quoted cell is not.
-_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One cell after its leading comma: an optional quoted part ("" is a quote) then
+# unquoted text up to the next comma.  Each match consumes its comma, so one
+# left-to-right pass over the record finds every cell, empty ones included.
+_CELL = r',((?:"(?:[^"]|"")*+")?[^,]*+)'
 _QUOTED = r'(?s)^".*"$'
 
 
+def raw_cells(record: Column) -> Column:
+    """``array<string>`` of the record's cells as written, quotes and all; see ``unquote``."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+
+
+def unquote(cell: Column) -> Column:
+    """A written cell's value: outer quotes removed and doubled quotes made one."""
+    inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
 def csv_cells(record: Column) -> Column:
     """``array<string>`` of the record's cells: comma separated, double-quote quoting.
 
     Quoted cells lose their outer quotes and doubled quotes become one; a
-    quoted line feed stays in the cell.  Cells are not trimmed.
+    quoted line feed stays in the cell.  A quote inside an unquoted cell is
+    text.  Cells are not trimmed.  Time is linear in the record's length.
     """
-    cells = F.split(record, _SEPARATOR, -1)
-
-    def unquote(cell: Column) -> Column:
-        inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
-        return F.when(cell.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-    return F.transform(cells, unquote)
+    return F.transform(raw_cells(record), unquote)

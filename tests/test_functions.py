@@ -37,7 +37,18 @@ def test_csv_cells_match_python_csv(spark):
         '"  padded  ", trailing ',
         '"ends with quote """,7',
         'single',
+        'a"b,c"d',
+        ',lead',
+        'x,"",',
     ]
+    rng = random.Random(11)
+    alphabet = ['a', 'Z', '7', ' ', ',', '"', '\n', '\u00e9']
+    for _ in range(300):
+        row = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+               for _ in range(rng.randint(1, 8))]
+        buffer = io.StringIO()
+        csv.writer(buffer, lineterminator="").writerow(row)
+        records.append(buffer.getvalue())
     got = spark.createDataFrame([(r,) for r in records], "r string") \
         .select("r", csv_cells(F.col("r")).alias("cells")).collect()
     for row in got:
