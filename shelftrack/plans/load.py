@@ -19,6 +19,7 @@ from shelftrack.operators.record_typing import (
     DEFAULT_REJECT_LIMIT,
     load_with_reject_limit,
     rejected_snapshot_rows,
+    type_records,
     typed_with_outcome,
 )
 from shelftrack.operators.upsert import (
@@ -75,11 +76,19 @@ class LoadPlan:
     """The lazy tables of one load run over ``lines`` against ``ledger``."""
 
     def __init__(self, lines: DataFrame, ledger: DataFrame, target: str = DEFAULT_TARGET,
-                 reject_limit: int = DEFAULT_REJECT_LIMIT, loaded_at=DEFAULT_LOADED_AT):
+                 reject_limit: int = DEFAULT_REJECT_LIMIT, loaded_at=DEFAULT_LOADED_AT,
+                 stage_dir: str | None = None):
+        """``stage_dir``, when given, stores the typed records once for every later table."""
         self.target = target
         self.reject_limit = reject_limit
         self.loaded_at = _ts(loaded_at)
-        self.typed, outcomes = typed_with_outcome(lines, reject_limit)
+        typed = None
+        if stage_dir is not None:
+            spark = lines.sparkSession
+            type_records(scan_snapshot_csv(lines)).write.mode("overwrite").parquet(
+                f"{stage_dir}/typed")
+            typed = spark.read.parquet(f"{stage_dir}/typed")
+        self.typed, outcomes = typed_with_outcome(lines, reject_limit, typed)
         self.files = (outcomes.join(merged_files(ledger, target), "file_name", "left")
                       .withColumn("already_merged", F.coalesce("already_merged", F.lit(False)))
                       .withColumn("outcome", F.when(F.col("already_merged"), F.lit(SKIPPED))
@@ -159,7 +168,7 @@ def run_load(spark: SparkSession, lines: DataFrame, raw_path: str, ledger_path:
     ``updated_at``.
     """
     ledger = spark.read.parquet(ledger_path)
-    plan = LoadPlan(lines, ledger, target, reject_limit, loaded_at)
+    plan = LoadPlan(lines, ledger, target, reject_limit, loaded_at, stage_dir=out_dir)
     plan.files.write.mode("overwrite").parquet(f"{out_dir}/files")
     plan.files = spark.read.parquet(f"{out_dir}/files")
     plan.metrics().write.mode("overwrite").parquet(f"{out_dir}/metrics")
