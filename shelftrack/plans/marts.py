@@ -362,3 +362,13 @@ SCRAPE_DATE_SQL = """
 SELECT scraped_at, CAST(timezone('UTC', scraped_at) AS DATE) AS scrape_date
 FROM (SELECT DISTINCT scraped_at FROM raw_products) d
 """
+
+INCREMENTAL_APPEND_SQL = f"""
+WITH staged AS ({STAGING_SQL}),
+     mark AS (SELECT max(scraped_at) AS m FROM staged
+              WHERE _loaded_at < TIMESTAMPTZ '{DEFAULT_CUTOFF}+00:00')
+SELECT product_id, scraped_at, price_min, price_max, listing_price, pretty_price,
+       discount_pct, is_multi_offer
+FROM staged, mark
+WHERE _loaded_at >= TIMESTAMPTZ '{DEFAULT_CUTOFF}+00:00' AND (mark.m IS NULL OR scraped_at > mark.m)
+"""

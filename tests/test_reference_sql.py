@@ -22,6 +22,7 @@ CASES = {
     "fct_review_snapshots": (marts.run_fct_review_snapshots, marts.REVIEW_FACT_SQL),
     "cents_to_dollars": (marts.run_cents_to_dollars, marts.CENTS_SQL),
     "scrape_date": (marts.run_scrape_date, marts.SCRAPE_DATE_SQL),
+    "incremental_append": (marts.run_incremental_append, marts.INCREMENTAL_APPEND_SQL),
     "table_row_counts": (catalog.run_table_row_counts, catalog.TABLE_ROW_COUNTS_SQL),
     "check_not_null": (catalog.run_check_not_null, catalog.REQUIRED_NOT_NULL_SQL),
     "check_unique_combination": (catalog.run_check_unique_combination,
