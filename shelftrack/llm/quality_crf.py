@@ -13,6 +13,7 @@ whose lines take their document's label; scoring reads every line of every text.
 from __future__ import annotations
 
 import math
+import operator
 import re
 from dataclasses import dataclass
 
@@ -24,8 +25,8 @@ from shelftrack.tables import read_table
 
 SYMBOLS = re.compile(r"[^\w\s.,;:!?'\"()/-]+")
 DIGITS = re.compile(r"\d+")
-OWN_FEATURES = 9
-NEIGHBOUR_FEATURES = 5
+OWN_FEATURES = 10
+NEIGHBOUR_FEATURES = 6
 N_FEATURES = OWN_FEATURES + 2 * NEIGHBOUR_FEATURES
 
 
@@ -50,6 +51,7 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
             len(SYMBOLS.findall(line)) / n,
             sum(map(str.isupper, words)) / n,
             1 - len(set(words)) / n,
+            sum(map(operator.eq, words, words[1:])) / n,
             line.count("!") / n,
             sum(map(len, DIGITS.findall(line))) / size,
             1.0,
@@ -106,7 +108,7 @@ def chain_marginals(emissions: np.ndarray, counts: np.ndarray, transitions: np.n
 
 
 def fit_field(features: np.ndarray, counts: np.ndarray, labels: np.ndarray,
-              steps: int = 150, rate: float = 0.15, penalty: float = 1e-3) -> LineField:
+              steps: int = 250, rate: float = 0.2, penalty: float = 1e-4) -> LineField:
     """Maximum likelihood by gradient ascent; ``labels`` holds each chain's label."""
     counts = counts.astype(int)
     line_labels = np.repeat(labels, counts).astype(float)
@@ -128,7 +130,7 @@ def fit_field(features: np.ndarray, counts: np.ndarray, labels: np.ndarray,
 
 
 def train_quality_field(documents: DataFrame, labels: DataFrame, label: str = "quality",
-                        max_documents: int = 4000, max_lines: int = 400) -> LineField:
+                        max_documents: int = 2500, max_lines: int = 400) -> LineField:
     """Fit the field on at most ``max_documents`` labelled documents.
 
     The sample takes the labelled documents with the smallest hash of their id,
