@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 
 import numpy as np
@@ -32,23 +33,46 @@ LOOSE_SPACE = re.compile(r" (?=[\s\x1c-\x1f\x85])")
 WORD_START = re.compile(r" (?=[^\s\x1c-\x1f\x85])")
 
 
+#: How byte-level BPE splits a text before it merges bytes.
+BYTE_LEVEL_SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
+
+def byte_level_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary with byte strings as keys.  Tokenizer files write each byte as a
+    printable character: itself if it is one in Latin-1, else the next one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
+
+
 class TokenIds(dict):
     """Token ids (little-endian 32-bit) of pieces of text, kept as they are met.
 
     Byte-level BPE never joins what a space before a word separates, so a text's
-    ids are those of its pieces in a row.
+    ids are those of its pieces in a row.  New pieces are encoded by ``tiktoken`` from
+    the tokenizer's own vocabulary, which gives the same ids sooner; pieces with a
+    special token go to the tokenizer itself.
     """
 
-    def __init__(self, tokenizer_file: str, max_entries: int = 600_000):
+    def __init__(self, tokenizer_file: str, max_entries: int = 1_000_000):
+        import tiktoken
         from tokenizers import Tokenizer
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = {t: i for t, i in self._tokenizer.get_vocab().items() if t not in self._special}
+        self._encode = tiktoken.Encoding("pieces", pat_str=BYTE_LEVEL_SPLIT, special_tokens={},
+                                         mergeable_ranks=byte_level_ranks(vocabulary)).encode_ordinary
         self._max_entries = max_entries
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        packed = np.array(ids, dtype="<u4").tobytes()
+        if any(s in piece for s in self._special):
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
+            ids = self._encode(piece)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= self._max_entries:
             self.clear()
         self[piece] = packed
