@@ -30,6 +30,8 @@ from shelftrack.tables import read_table
 SKETCH_BITS, SKETCH_PARTS = 20, 64
 #: Bits of the map that picks the texts whose sets are compared in full.
 PICK_BITS = 24
+#: Bits of a set's parity map: two sets differ in at least as many shingles as their maps in bits.
+PARITY_BITS = 1024
 #: Bytes of text hashed at once.
 BLOCK_BYTES = 1 << 20
 
@@ -221,7 +223,7 @@ def _open_pairs(entries: DataFrame, percent: int, hubs: int | None) -> DataFrame
 
 
 def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` of ``wanted_sets``, read again from one text of each.
+    """``set_id``, ``parity`` and ``shingles`` of ``wanted_sets``, read again from one text of each.
 
     A bitmap of fixed size picks these texts, and a few others, from all documents.
     """
@@ -241,21 +243,34 @@ def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFram
     def make_mapper():
         def mapper(_, found):
             if len(found):
-                yield _set_id(found), found.view(np.int64)
+                odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                yield _set_id(found), np.packbits(odd.astype(bool)).view(np.int64), found.view(np.int64)
         return mapper
 
     rows = documents.select(F.xxhash64("text"), F.col("text").cast("binary"))
-    full = _map_sets(rows, make_mapper, "set_id long, shingles array<long>", wanted)
+    full = _map_sets(rows, make_mapper, "set_id long, parity array<long>, shingles array<long>", wanted)
     return full.join(wanted_sets, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are as similar as asked."""
+    """The pairs whose sets are as similar as asked.
+
+    Their parity maps bound how much they can share; only pairs that this leaves open
+    are compared in full.
+    """
+    similar = F.expr(f"100L * shared >= {percent}L * (total - shared)")
+    maps = sets.select("set_id", F.size("shingles").alias("n"), "parity")
+    for side in ("a", "b"):
+        pairs = pairs.join(maps.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"),
+                                       F.col("parity").alias(f"parity_{side}")), side)
+    differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    total = F.col("n_a") + F.col("n_b")
+    pairs = pairs.select("a", "b", total.alias("total"), ((total - differ) / 2).alias("shared")).where(similar)
     a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(a, "a").join(b, "b").select(
-        "a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("total"))
-    return both.where(F.expr(f"100L * shared >= {percent}L * (total - shared)")).select("a", "b")
+    both = pairs.select("a", "b", "total").join(a, "a").join(b, "b")
+    return both.select("a", "b", "total", F.size(F.array_intersect("x", "y")).alias("shared")).where(similar).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
