@@ -156,7 +156,7 @@ def earliest_places(regions: list[bytes], docs: np.ndarray, starts: np.ndarray,
     occur earliest in ``doc``, from ``start`` on."""
     sizes = np.array([len(r) for r in regions])
     begins = np.cumsum(sizes + 1) - sizes - 1
-    text = np.zeros(int(begins[-1] + sizes[-1]) + 2, np.int64)
+    text = np.zeros(int(begins[-1] + sizes[-1]) + 2, np.int16)  # short numbers sort in linear time
     text[:-1] = np.frombuffer(b"\xff".join(regions) + b"\xff", np.uint8)  # UTF-8 has no such byte
     text[:-1] += 1
     array = suffix_array(text)
