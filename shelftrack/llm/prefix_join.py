@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from shelftrack.llm.arrow_rows import map_rows
 from shelftrack.llm.components import connected_components
+from shelftrack.llm.repeats import is_repeated, repeated_map
 from shelftrack.session import checkpoint_root
 from shelftrack.tables import read_table
 
@@ -186,11 +187,23 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> DataFra
 
 
 def _shared_shingles(prefixes: DataFrame) -> DataFrame:
-    """``token``, ``set_id`` and ``size`` of the sets of groups that share a first shingle."""
-    sets = prefixes.dropDuplicates(["set_id"])
-    sets = sets.checkpoint()
-    members = sets.select("group_id", "set_id", "size")
-    tokens = sets.dropDuplicates(["group_id"]).select("group_id", F.explode("prefix").alias("token"))
+    """``token``, ``set_id`` and ``size`` of the sets of groups that share a first shingle.
+
+    Most shingles occur once.  A map of the others keeps them out of the join.
+    """
+    prefixes = prefixes.checkpoint()
+    shared = prefixes.sparkSession.sparkContext.broadcast(
+        repeated_map(prefixes.select(F.explode("prefix"))))
+
+    def make_mapper():
+        def mapper(group_id, prefix):
+            tokens = np.array(prefix, np.int64)
+            for token in tokens[is_repeated(shared.value, tokens.view(np.uint64))].tolist():
+                yield token, group_id
+        return mapper
+
+    tokens = map_rows(prefixes.select("group_id", "prefix"), make_mapper, "token long, group_id long").distinct()
+    members = prefixes.select("group_id", "set_id", "size").distinct()
     by_token = Window.partitionBy("token")
     met = (tokens.withColumn("low", F.min("group_id").over(by_token))
            .withColumn("high", F.max("group_id").over(by_token))
@@ -249,7 +262,7 @@ def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFram
 
     rows = documents.select(F.xxhash64("text"), F.col("text").cast("binary"))
     full = _map_sets(rows, make_mapper, "set_id long, parity array<long>, shingles array<long>", wanted)
-    return full.join(wanted_sets, "set_id", "left_semi").dropDuplicates(["set_id"])
+    return full.dropDuplicates(["set_id"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

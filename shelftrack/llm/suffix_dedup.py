@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelftrack.llm.arrow_rows import map_rows
+from shelftrack.llm.repeats import is_repeated, repeated_map
 from shelftrack.session import checkpoint_root
 from shelftrack.tables import read_table
 
@@ -28,8 +29,6 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Starts in one region at most; longer ones are cut.
 REGION_STARTS = 64
-#: Bits of the map of repeated fingerprints, and the parts it is built in.
-MAP_BITS, MAP_PARTS = 26, 64
 #: Bytes of regions in one suffix array.
 SHARD_BYTES = 2_000_000
 
@@ -187,25 +186,7 @@ def _repeated_map(documents: DataFrame, length: int) -> np.ndarray:
         return mapper
 
     chosen = map_rows(documents.select(F.col("text").cast("binary")), choose, "prints array<long>")
-    repeated = chosen.select(F.explode("prints").alias("print")).groupBy("print").count().where("count > 1")
-
-    def make_mapper():
-        parts: dict[int, np.ndarray] = {}
-
-        def mapper(part, print_):
-            if part not in parts:
-                parts[part] = np.zeros((1 << MAP_BITS) // MAP_PARTS, bool)
-            parts[part][(print_ % (1 << MAP_BITS)) // MAP_PARTS] = True
-            return ()
-        mapper.finish = lambda: [(p, np.packbits(bits).tobytes()) for p, bits in parts.items()]
-        return mapper
-
-    by_part = repeated.select(F.pmod("print", F.lit(MAP_PARTS)).cast("int").alias("part"), "print").repartition(
-        MAP_PARTS, "part")
-    found = np.zeros(((1 << MAP_BITS) // MAP_PARTS, MAP_PARTS), bool)
-    for row in map_rows(by_part, make_mapper, "part int, bits binary").collect():
-        found[:, row.part] = np.unpackbits(np.frombuffer(row.bits, np.uint8))
-    return np.packbits(found.ravel())
+    return repeated_map(chosen.select(F.explode("prints")))
 
 
 def _regions(documents: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
@@ -213,15 +194,13 @@ def _regions(documents: DataFrame, repeated: np.ndarray, length: int) -> DataFra
     shared = documents.sparkSession.sparkContext.broadcast(repeated)
 
     def make_mapper():
-        bits, mask = shared.value, np.uint64((1 << MAP_BITS) - 1)
 
         def mapper(doc_id, text_id, text):
             prints, _ = fingerprints(text or b"", length)
             if not len(prints):
                 return
             begins = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
-            slots = prints[begins] & mask
-            held = (bits[(slots >> np.uint64(3)).astype(np.int64)] >> (7 - (slots & np.uint64(7))).astype(np.uint8)) & 1
+            held = is_repeated(shared.value, prints[begins])
             ends = np.append(begins[1:], len(prints))
             for k in np.flatnonzero(held):
                 for at in range(begins[k], ends[k], REGION_STARTS):
