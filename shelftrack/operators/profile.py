@@ -3,9 +3,8 @@
 The traversal is level by level inside one projection per level: each level
 is an array of ``(path, value)`` nodes built from the previous level with
 ``transform`` over the variant's object entries or array elements.  The
-number of levels comes from the merged variant schema of all pages (one
-small aggregate), so the plan is fixed before it runs and never loops over
-actions.
+number of levels is the deepest nesting of any page (one small aggregate),
+so the plan is fixed before it runs and never loops over actions.
 """
 
 from __future__ import annotations
@@ -30,16 +29,16 @@ def _elements(v: Column) -> Column:
 
 
 def document_depth(docs: DataFrame) -> int:
-    """Nesting depth of the deepest document, from the merged variant schema."""
-    schema = docs.agg(F.schema_of_variant_agg("doc").alias("s")).first()["s"] or ""
-    depth = best = 0
-    for ch in schema:
-        if ch == "<":
-            depth += 1
-            best = max(best, depth)
-        elif ch == ">":
-            depth -= 1
-    return best + 1
+    """Levels of the deepest document: its most open brackets outside of strings, and the root."""
+    brackets = F.regexp_replace("body", r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++', "")
+    start = F.struct(F.lit(0).alias("open"), F.lit(0).alias("most"))
+
+    def step(state: Column, ch: Column) -> Column:
+        now = state["open"] + F.when(ch.isin("[", "{"), 1).when(ch.isin("]", "}"), -1).otherwise(0)
+        return F.struct(now.alias("open"), F.greatest(state["most"], now).alias("most"))
+
+    nesting = F.aggregate(F.split(brackets, ""), start, step)["most"]
+    return (docs.agg(F.max(nesting).alias("most")).first()["most"] or 0) + 1
 
 
 def _kind(v: Column) -> Column:
@@ -64,7 +63,7 @@ def _children(node: Column) -> Column:
 
 def payload_key_profile(pages: DataFrame) -> DataFrame:
     """Per ``(path, kind)``: values visited, pages holding one, and the longest array."""
-    docs = with_document(pages).filter(F.col("doc").isNotNull()).select("doc")
+    docs = with_document(pages).filter(F.col("doc").isNotNull()).select("doc", "body")
     depth = document_depth(docs)
     levels = docs.select(F.array(F.struct(F.lit("").alias("path"), F.col("doc").alias("v")))
                          .alias("l0"))
@@ -103,7 +102,7 @@ def _search_children(node: Column) -> Column:
 def payload_key_search(pages: DataFrame, keywords: list[str] | None = None) -> DataFrame:
     """Per ``(keyword, path)``: pages whose visited key at ``path`` contains the keyword."""
     words = keywords or DEFAULT_KEYWORDS
-    docs = with_document(pages).filter(F.col("doc").isNotNull()).select("doc")
+    docs = with_document(pages).filter(F.col("doc").isNotNull()).select("doc", "body")
     depth = document_depth(docs)
     levels = docs.select(F.array(F.struct(F.lit("root").alias("path"),
                                           F.lit(None).cast("string").alias("key"),

@@ -36,6 +36,14 @@ def latest_per_key(obs: DataFrame, keys: list[str],
     return obs.groupBy(*keys).agg(best).select(*keys, *[f"best.{c}" for c in (*order, *payload)])
 
 
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, where NULL equals NULL."""
+    renamed = right.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return left.join(renamed, same).drop(*[f"_key_{k}" for k in keys])
+
+
 def change_flags(obs: DataFrame, keys: list[str], ts: str, tracked: list[str],
                  bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Add ``change_flag`` (1 when a version starts) and ``version_number`` to each observation.
@@ -56,14 +64,14 @@ def change_flags(obs: DataFrame, keys: list[str], ts: str, tracked: list[str],
             .select(*keys, "_bucket", "_before"))
     prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
     flag = F.when(prev.isNull() | ~prev.eqNullSafe(F.col("_attrs")), F.lit(1)).otherwise(F.lit(0))
-    flagged = rows.join(last, [*keys, "_bucket"]).withColumn("change_flag", flag)
+    flagged = join_with_nulls(rows, last, [*keys, "_bucket"]).withColumn("change_flag", flag)
 
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (flagged.groupBy(*keys, "_bucket").agg(F.sum("change_flag").alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
                .select(*keys, "_bucket", "_offset"))
-    return (flagged.join(offsets, [*keys, "_bucket"])
+    return (join_with_nulls(flagged, offsets, [*keys, "_bucket"])
             .withColumn("version_number",
                         (F.col("_offset") + F.sum("change_flag").over(running)).cast("int"))
             .drop("_bucket", "_attrs", "_prev", "_rn", "_before", "_offset"))

@@ -55,7 +55,10 @@ def export_table_csv(spark: SparkSession, df: DataFrame, folder: str) -> DataFra
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder written by :func:`export_table_csv` back, every value as text."""
+    # Unquoted empty cells are NULL, quoted ones empty text: the two differ only if the
+    # reader's mark for NULL is no empty text itself.
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("nullValue", "\u0001")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(folder))
 

@@ -33,7 +33,7 @@ from shelftrack.schemas import (
     TRACKED_ATTRIBUTES,
 )
 from shelftrack.session import job, scratch_dir
-from shelftrack.tables import read_table
+from shelftrack.tables import path_exists, read_table
 
 DEFAULT_CUTOFF = "2026-09-01 00:00:00"
 CARRIED = ["tsin", "offer_id"]
@@ -170,12 +170,6 @@ FACTS = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def append_fact(spark: SparkSession, stg: DataFrame, name: str, path: str) -> None:
     """Append one fact's new rows; the first build (or an empty target) takes everything.
 
@@ -183,7 +177,7 @@ def append_fact(spark: SparkSession, stg: DataFrame, name: str, path: str) -> No
     source scan.
     """
     rows = FACTS[name](stg)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         mark = spark.read.parquet(path).agg(F.max("scraped_at")).first()[0]
         if mark is not None:
             rows = rows.filter(F.col("scraped_at") > F.lit(mark))

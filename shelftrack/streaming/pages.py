@@ -19,12 +19,7 @@ from shelftrack.operators.page_chain import MISSING_PAGE, page_outline, run_chai
 from shelftrack.plans.extract import snapshot_rows
 from shelftrack.schemas import SNAPSHOT_COLUMNS
 from shelftrack.sources.search_pages import PAGE_COLUMNS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+from shelftrack.tables import path_exists
 
 
 class PageFlattenStream:
@@ -36,10 +31,12 @@ class PageFlattenStream:
         self.output = f"{self.state_dir}/snapshots"
         self.checkpoint = f"{self.state_dir}/checkpoint"
 
-    def _pending_pages(self) -> DataFrame:
+    def _pending_pages(self, tag: str) -> DataFrame:
+        """Pages of runs that no other batch has emitted; a repeated batch emits its own again."""
         pages = self.spark.read.parquet(self.bronze).select(*PAGE_COLUMNS)
-        if _exists(self.spark, self.emitted):
-            done = self.spark.read.parquet(self.emitted).select("run_id")
+        if path_exists(self.spark, self.emitted):
+            done = (self.spark.read.parquet(self.emitted)
+                    .filter(F.col("emit").cast("string") != tag).select("run_id"))
             pages = pages.join(done, "run_id", "left_anti")
         return pages
 
@@ -51,7 +48,7 @@ class PageFlattenStream:
 
     def settle(self, tag: str, final: bool = False) -> None:
         """Emit every pending run whose chain is settled (all pending runs when ``final``)."""
-        pages = self._pending_pages()
+        pages = self._pending_pages(tag)
         runs = run_chain(page_outline(pages))
         if not final:
             runs = runs.filter(F.col("stop_reason") != MISSING_PAGE)
