@@ -166,7 +166,7 @@ def _shingle_counts(described: DataFrame) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``set_id``, ``size``, ``group_id`` and ``prefix`` of each document with shingles."""
+    """``set_id``, ``size``, ``group_id``, ``prefix`` and ``parity`` of each document with shingles."""
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def make_mapper():
@@ -179,11 +179,13 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> DataFra
                 common = counts[(found & mask).astype(np.int64)].astype(np.uint64)
                 # By count, and by hash where counts are equal; both orders are the same everywhere.
                 prefix = found[np.lexsort((found, common))[:length]]
-                yield _set_id(found), n, _set_id(np.append(prefix, np.uint64(n))), prefix.view(np.int64)
+                odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                yield (_set_id(found), n, _set_id(np.append(prefix, np.uint64(n))), prefix.view(np.int64),
+                       np.packbits(odd.astype(bool)).view(np.int64))
         return mapper
 
     return _map_sets(documents.select("doc_id", F.col("text").cast("binary")), make_mapper,
-                     "set_id long, size int, group_id long, prefix array<long>")
+                     "set_id long, size int, group_id long, prefix array<long>, parity array<long>")
 
 
 def _shared_shingles(prefixes: DataFrame) -> DataFrame:
@@ -191,7 +193,6 @@ def _shared_shingles(prefixes: DataFrame) -> DataFrame:
 
     Most shingles occur once.  A map of the others keeps them out of the join.
     """
-    prefixes = prefixes.checkpoint()
     shared = prefixes.sparkSession.sparkContext.broadcast(
         repeated_map(prefixes.select(F.explode("prefix"))))
 
@@ -236,7 +237,7 @@ def _open_pairs(entries: DataFrame, percent: int, hubs: int | None) -> DataFrame
 
 
 def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFrame) -> DataFrame:
-    """``set_id``, ``parity`` and ``shingles`` of ``wanted_sets``, read again from one text of each.
+    """``set_id`` and ``shingles`` of ``wanted_sets``, read again from one text of each.
 
     A bitmap of fixed size picks these texts, and a few others, from all documents.
     """
@@ -256,34 +257,37 @@ def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFram
     def make_mapper():
         def mapper(_, found):
             if len(found):
-                odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-                yield _set_id(found), np.packbits(odd.astype(bool)).view(np.int64), found.view(np.int64)
+                yield _set_id(found), found.view(np.int64)
         return mapper
 
     rows = documents.select(F.xxhash64("text"), F.col("text").cast("binary"))
-    full = _map_sets(rows, make_mapper, "set_id long, parity array<long>, shingles array<long>", wanted)
+    full = _map_sets(rows, make_mapper, "set_id long, shingles array<long>", wanted)
     return full.dropDuplicates(["set_id"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are as similar as asked.
+def _similar(percent: int):
+    """Whether sets of ``total`` shingles together are similar enough if they share ``shared``."""
+    return F.expr(f"100L * shared >= {percent}L * (total - shared)")
 
-    Their parity maps bound how much they can share; only pairs that this leaves open
-    are compared in full.
-    """
-    similar = F.expr(f"100L * shared >= {percent}L * (total - shared)")
-    maps = sets.select("set_id", F.size("shingles").alias("n"), "parity")
+
+def _possible(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar by their sizes and parity maps, which bound what they share."""
     for side in ("a", "b"):
-        pairs = pairs.join(maps.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"),
+        pairs = pairs.join(maps.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"),
                                        F.col("parity").alias(f"parity_{side}")), side)
     differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, n: total + n)
-    total = F.col("n_a") + F.col("n_b")
-    pairs = pairs.select("a", "b", total.alias("total"), ((total - differ) / 2).alias("shared")).where(similar)
+    total = F.col("size_a") + F.col("size_b")
+    return pairs.select("a", "b", total.alias("total"), ((total - differ) / 2).alias("shared")).where(
+        _similar(percent)).select("a", "b", "total")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are as similar as asked."""
     a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.select("a", "b", "total").join(a, "a").join(b, "b")
-    return both.select("a", "b", "total", F.size(F.array_intersect("x", "y")).alias("shared")).where(similar).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").select(
+        "a", "b", "total", F.size(F.array_intersect("x", "y")).alias("shared")).where(_similar(percent)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -296,18 +300,21 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     spark = documents.sparkSession
     checkpoint_root(spark)
     described = _describe_sets(documents).checkpoint()
-    prefixes = _prefixes(documents, _shingle_counts(described), percent)
+    prefixes = _prefixes(documents, _shingle_counts(described), percent).checkpoint()
     shared = _shared_shingles(prefixes).checkpoint()
     described = described.where("part is null").drop("part", "counts")
-    sets = _full_sets(documents, described, shared.select("set_id").distinct()).checkpoint()
+    maps = (prefixes.select("set_id", "size", "parity").join(shared.select("set_id").distinct(), "set_id", "left_semi")
+            .dropDuplicates(["set_id"]).checkpoint())
     links, components = None, None
-    for hubs in (8, None):
+    for hubs in (4, None):
         if components is None:
             entries = shared.withColumn("component", F.col("set_id"))
         else:
             entries = shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
                 "component", F.coalesce("component", "set_id"))
-        found = _verified(_open_pairs(entries, percent, hubs), sets, percent)
+        pairs = _possible(_open_pairs(entries, percent, hubs), maps, percent).checkpoint()
+        wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+        found = _verified(pairs, _full_sets(documents, described, wanted).checkpoint(), percent)
         links = (found if links is None else links.union(found)).checkpoint()
         components = connected_components(links)
     nodes = described.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
