@@ -36,7 +36,7 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){1
 
 CANDIDATE = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]++"
              r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++"
-             r"|[+(]?+[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+")
+             r"|(?<![A-Za-z0-9])[+(]?+[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![A-Za-z0-9])")
 CANDIDATE_HINT = r"@|[(\[]at[)\]]|[0-9](?:[\x20().-]{0,2}[0-9]){6}"
 
 #: Words before personal data, and words before other numbers, in four languages.
