@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shelftrack.session import checkpoint_root
+from shelftrack.llm.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,18 +13,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each turn, every node takes the smallest label among its neighbours and then the
     label of its label, which halves the distance left.  Turns end when nothing changes.
     """
-    checkpoint_root(links.sparkSession)
-    edges = (links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-             .union(links.select("b", "a")).distinct().checkpoint())
-    labels = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint()
+    edges = stored(links.select(F.col("a").alias("node"), F.col("b").alias("other"))
+                   .union(links.select("b", "a")).distinct())
+    labels = stored(edges.groupBy("node").agg(F.least("node", F.min("other")).alias("component")))
     while True:
         near = (edges.join(labels.withColumnRenamed("node", "other"), "other")
                 .groupBy("node").agg(F.min("component").alias("near")))
         lower = labels.join(near, "node").select(
             "node", "component", F.least("component", "near").alias("next"))
         jump = labels.select(F.col("node").alias("next"), F.col("component").alias("jump"))
-        moved = lower.join(jump, "next").select(
-            "node", F.least("next", "jump").alias("component"), F.col("component").alias("before")).checkpoint()
+        moved = stored(lower.join(jump, "next").select(
+            "node", F.least("next", "jump").alias("component"), F.col("component").alias("before")))
         labels = moved.select("node", "component")
         if moved.where("component != before").isEmpty():
             return labels

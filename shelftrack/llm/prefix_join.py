@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from shelftrack.llm.arrow_rows import map_rows
 from shelftrack.llm.components import connected_components
 from shelftrack.llm.repeats import is_repeated, repeated_map
-from shelftrack.session import checkpoint_root
+from shelftrack.llm.stored import stored
 from shelftrack.tables import read_table
 
 #: Counters for how often shingles occur, and the parts in which they are added up.
@@ -132,7 +132,7 @@ def _describe_sets(documents: DataFrame) -> DataFrame:
 
         def mapper(key, found):
             np.add.at(counters, (found & mask).astype(np.int64), 1)
-            yield key["doc_id"], key["text_hash"], len(found), _set_id(found) if len(found) else None, None, None
+            yield key["doc_id"], key["row_hash"], len(found), _set_id(found) if len(found) else None, None, None
 
         def finish():
             for part, counts in enumerate(np.split(counters, SKETCH_PARTS)):
@@ -140,9 +140,9 @@ def _describe_sets(documents: DataFrame) -> DataFrame:
         mapper.finish = finish
         return mapper
 
-    rows = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")),
+    rows = documents.select(F.struct("doc_id", F.xxhash64("doc_id", "text").alias("row_hash")),
                             F.col("text").cast("binary"))
-    return _map_sets(rows, make_mapper, "doc_id long, text_hash long, n_shingles long, set_id long, "
+    return _map_sets(rows, make_mapper, "doc_id long, row_hash long, n_shingles long, set_id long, "
                      "part int, counts binary")
 
 
@@ -191,7 +191,8 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> DataFra
 def _shared_shingles(prefixes: DataFrame) -> DataFrame:
     """``token``, ``set_id`` and ``size`` of the sets of groups that share a first shingle.
 
-    Most shingles occur once.  A map of the others keeps them out of the join.
+    Most shingles occur once.  A map of the others keeps them out of the join.  Of
+    shingles that the very same groups share, one is enough.
     """
     shared = prefixes.sparkSession.sparkContext.broadcast(
         repeated_map(prefixes.select(F.explode("prefix"))))
@@ -203,12 +204,12 @@ def _shared_shingles(prefixes: DataFrame) -> DataFrame:
                 yield token, group_id
         return mapper
 
-    tokens = map_rows(prefixes.select("group_id", "prefix"), make_mapper, "token long, group_id long").distinct()
+    tokens = stored(map_rows(prefixes.select("group_id", "prefix"), make_mapper, "token long, group_id long").distinct())
     members = prefixes.select("group_id", "set_id", "size").distinct()
-    by_token = Window.partitionBy("token")
-    met = (tokens.withColumn("low", F.min("group_id").over(by_token))
-           .withColumn("high", F.max("group_id").over(by_token))
-           .where("low != high").select("token", "group_id"))
+    kept = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("group_id")).alias("x"),
+                                        F.bit_xor(F.xxhash64("group_id", F.lit(1))).alias("y"))
+            .where("n > 1").groupBy("n", "x", "y").agg(F.min("token").alias("token")))
+    met = tokens.join(kept, "token", "left_semi")
     by_group = Window.partitionBy("group_id")
     together = (members.withColumn("n", F.count("*").over(by_group)).where("n > 1")
                 .select(F.col("group_id").alias("token"), "set_id", "size"))
@@ -232,27 +233,31 @@ def _open_pairs(entries: DataFrame, percent: int, hubs: int | None) -> DataFrame
     left = apart.select("token", F.col("set_id").alias("x"), F.col("size").alias("x_size"),
                         F.col("component").alias("x_component"))
     fits = (F.least("size", "x_size") * 100 >= F.greatest("size", "x_size") * percent)
+    # Sets that come first where hubs are picked are always a, so that few sets are.
+    first = F.xxhash64("x") < F.xxhash64("set_id")
     return (open_.join(left, "token").where((F.col("component") != F.col("x_component")) & fits)
-            .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct())
+            .select(F.when(first, F.col("x")).otherwise(F.col("set_id")).alias("a"),
+                    F.when(first, F.col("set_id")).otherwise(F.col("x")).alias("b")).distinct())
 
 
 def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` of ``wanted_sets``, read again from one text of each.
+    """``set_id`` and ``shingles`` of ``wanted_sets``, read again from one document of each.
 
-    A bitmap of fixed size picks these texts, and a few others, from all documents.
+    A bitmap of fixed size picks these documents from all, and a few others, so that some
+    sets may come twice.
     """
-    texts = described.join(wanted_sets, "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
-    word = F.pmod(F.col("text_hash"), F.lit(1 << PICK_BITS))
+    texts = described.join(wanted_sets, "set_id").groupBy("set_id").agg(F.min("row_hash").alias("row_hash"))
+    word = F.pmod(F.col("row_hash"), F.lit(1 << PICK_BITS))
     bits = (texts.groupBy(F.shiftright(word, 6).cast("int").alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(text_hash, {1 << PICK_BITS}) & 63 as int))"))
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row_hash, {1 << PICK_BITS}) & 63 as int))"))
                  .alias("bits")).collect())
     picked = np.zeros(1 << PICK_BITS - 6, np.int64)
     for row in bits:
         picked[row.word] = row.bits
     shared = documents.sparkSession.sparkContext.broadcast(np.unpackbits(picked.view(np.uint8), bitorder="little"))
 
-    def wanted(text_hash):
-        return shared.value[text_hash % (1 << PICK_BITS)]
+    def wanted(row_hash):
+        return shared.value[row_hash % (1 << PICK_BITS)]
 
     def make_mapper():
         def mapper(_, found):
@@ -260,9 +265,8 @@ def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFram
                 yield _set_id(found), found.view(np.int64)
         return mapper
 
-    rows = documents.select(F.xxhash64("text"), F.col("text").cast("binary"))
-    full = _map_sets(rows, make_mapper, "set_id long, shingles array<long>", wanted)
-    return full.dropDuplicates(["set_id"])
+    rows = documents.select(F.xxhash64("doc_id", "text"), F.col("text").cast("binary"))
+    return _map_sets(rows, make_mapper, "set_id long, shingles array<long>", wanted)
 
 
 def _similar(percent: int):
@@ -279,15 +283,17 @@ def _possible(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
                          F.lit(0), lambda total, n: total + n)
     total = F.col("size_a") + F.col("size_b")
     return pairs.select("a", "b", total.alias("total"), ((total - differ) / 2).alias("shared")).where(
-        _similar(percent)).select("a", "b", "total")
+        _similar(percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are as similar as asked."""
     a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(a, "a").join(b, "b").select(
-        "a", "b", "total", F.size(F.array_intersect("x", "y")).alias("shared")).where(_similar(percent)).select("a", "b")
+    return (pairs.select("a", "b", "total").join(b, "b")
+            .join(a.join(pairs.select("a").distinct(), "a", "left_semi"), "a")
+            .select("a", "b", "total", F.size(F.array_intersect("x", "y")).alias("shared"))
+            .where(_similar(percent)).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -297,14 +303,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     ``percent`` hundredths; ``component_id`` is the smallest ``doc_id`` that links lead to.
     Texts without words, or null, are linked with nothing and keep their own id.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    described = _describe_sets(documents).checkpoint()
-    prefixes = _prefixes(documents, _shingle_counts(described), percent).checkpoint()
-    shared = _shared_shingles(prefixes).checkpoint()
+    described = stored(_describe_sets(documents))
+    prefixes = stored(_prefixes(documents, _shingle_counts(described), percent))
+    shared = stored(_shared_shingles(prefixes))
     described = described.where("part is null").drop("part", "counts")
-    maps = (prefixes.select("set_id", "size", "parity").join(shared.select("set_id").distinct(), "set_id", "left_semi")
-            .dropDuplicates(["set_id"]).checkpoint())
+    maps = stored(prefixes.select("set_id", "size", "parity")
+                  .join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]))
     links, components = None, None
     for hubs in (4, None):
         if components is None:
@@ -312,10 +316,14 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         else:
             entries = shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
                 "component", F.coalesce("component", "set_id"))
-        pairs = _possible(_open_pairs(entries, percent, hubs), maps, percent).checkpoint()
+        pairs = _possible(_open_pairs(entries, percent, hubs), maps, percent)
+        if hubs:  # the likeliest partner of each set will do for now
+            pairs = pairs.groupBy("b").agg(F.max_by(F.struct("a", "total"), F.struct(F.col("shared") / F.col("total"), "a"))
+                                           .alias("best")).select("best.a", "b", "best.total")
+        pairs = stored(pairs)
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        found = _verified(pairs, _full_sets(documents, described, wanted).checkpoint(), percent)
-        links = (found if links is None else links.union(found)).checkpoint()
+        found = _verified(pairs, stored(_full_sets(documents, described, wanted)), percent)
+        links = stored(found if links is None else links.union(found))
         components = connected_components(links)
     nodes = described.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
