@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelftrack.llm.arrow_rows import map_rows
-from shelftrack.session import checkpoint_root
+from shelftrack.llm.stored import stored
 from shelftrack.tables import read_table
 
 HASH_BUCKETS = 1024
@@ -163,8 +163,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 1024
     of the piece in its document, ``ids_crc32``, ``doc_tokens``, and the piece's
     ``sequence_id`` and ``offset`` there.
     """
-    checkpoint_root(documents.sparkSession)
-    tokens = tokenize(documents, tokenizer_file, length, end_id).checkpoint()
+    tokens = stored(tokenize(documents, tokenizer_file, length, end_id))
     axes = [f"x{d}" for d in range(DIMENSIONS)]
     spread = tokens.agg(*[F.avg(c).alias(f"{c}_mean") for c in axes],
                         *[F.stddev(c).alias(f"{c}_sd") for c in axes]).first()

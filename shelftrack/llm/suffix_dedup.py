@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelftrack.llm.arrow_rows import map_rows
 from shelftrack.llm.repeats import is_repeated, repeated_map
-from shelftrack.session import checkpoint_root
+from shelftrack.llm.stored import stored
 from shelftrack.tables import read_table
 
 GRAM = 32
@@ -254,10 +254,9 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     texts as given.  Null texts count as empty, and a null id as the largest.  Returns
     ``doc_id``, the kept bytes as ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
     """
-    checkpoint_root(documents.sparkSession)
     texts = documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text",
                              F.xxhash64("text").alias("text_id"))
-    regions = _regions(texts, _repeated_map(texts, length), length).checkpoint()
+    regions = stored(_regions(texts, _repeated_map(texts, length), length))
     places = regions.drop("region", "print").join(_earliest(regions, length), "region_id")
     earlier = F.expr("from_doc < doc_id or from_doc = doc_id and from_start < start + first")
     spans = (places.where(earlier).groupBy("doc_id", "text_id").agg(F.collect_set(F.struct(
