@@ -11,15 +11,16 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 # SQL options the jobs set on the session they are given: adaptive execution
-# (runtime join selection, skew-join splitting, partition coalescing) and no
+# (runtime join selection, skew-join splitting, partition coalescing), no
 # constraint propagation, whose inferred-filter search grows exponentially
-# with the wide typed projections of the CSV loader.  Results do not depend
-# on them.
+# with the wide typed projections of the CSV loader, and JSON objects that
+# repeat a key, which are valid.  Only the last one changes results.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings for sessions this package builds itself: the job settings plus UTC

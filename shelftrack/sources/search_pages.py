@@ -20,6 +20,9 @@ PAGING_PATH = "$.sections.products.paging"
 CURSOR_PATH = "$.sections.products.paging.next_is_after"
 CRUMBS_PATH = "$.sections.breadcrumbs.results"
 
+# Stands behind the body in a list of two; a body with text after its document breaks the list.
+END_MARK = "end of page"
+
 OK, HTTP_ERROR, INVALID_JSON, BAD_SHAPE = "ok", "http_error", "invalid_json", "bad_shape"
 
 
@@ -41,8 +44,17 @@ def page_status(http_status: Column, doc: Column) -> Column:
 
 
 def with_document(pages: DataFrame) -> DataFrame:
-    """Add ``doc``: the body parsed as a variant, NULL for NULL or invalid JSON."""
-    return pages.withColumn("doc", F.try_parse_json("body"))
+    """Add ``doc``: the body parsed as a variant, NULL unless it is one valid JSON document.
+
+    The parser alone would ignore text after the document.  Of a repeated key, the last
+    value counts.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]')))
+    alone = ((F.try_variant_get("_listed", "$[1]", "string") == END_MARK)
+             & F.try_variant_get("_listed", "$[2]", "variant").isNull())
+    return (pages.withColumn("_listed", listed)
+            .withColumn("doc", F.when(alone, F.try_variant_get("_listed", "$[0]", "variant")))
+            .drop("_listed"))
 
 
 def label_pages(pages: DataFrame) -> DataFrame:

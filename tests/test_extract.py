@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import json
 
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from shelftrack.operators.record_typing import load_with_reject_limit
 from shelftrack.plans.extract import run_crawl_archive
 from shelftrack.schemas import SNAPSHOT_COLUMNS
 from shelftrack.sources.search_pages import scan_search_pages
-from shelftrack.sources.snapshot_csv import lines_from_csv_folder
+from shelftrack.sources.snapshot_csv import lines_from_csv_folder, scan_snapshot_csv, split_file_lines
 
 PAGES = ("run_id string, department_slug string, category_slug string, scraped_at timestamp, "
          "page_no int, http_status int, body string")
@@ -79,6 +81,27 @@ def test_page_labels(spark):
     assert got[("r_ok", 1)] == "ok"
 
 
+def test_a_page_is_exactly_one_json_document(spark):
+    good = _body([_product(1)], "c")
+    bodies = [good, f" {good}\n", good[:-1] + ', "a": 1, "a": 2}', f"{good} x", f"{good}] x", f"{good}, 1",
+              f'{good},"end of page"', f"{good}{good}", "", "null", None]
+    df = spark.createDataFrame([_page("r", i, b) for i, b in enumerate(bodies)], PAGES)
+    status = {r.page_no: r.page_status for r in scan_search_pages(df).collect()}
+    assert [status[i] for i in range(len(bodies))] == ["ok"] * 3 + ["invalid_json"] * 6 + [
+        "bad_shape", "invalid_json"]
+
+
+def test_line_ends_within_quotes_stay_in_their_cell(spark):
+    titles = ["two\r\nlines", 'a "quoted"\r\n, cell', "plain", 'x\ry\nz"', "long " * 20_000 + "\r\n"]
+    text = io.StringIO()
+    csv.writer(text).writerows([["product_id", "title"], *enumerate(titles)])
+    for value in (text.getvalue(), text.getvalue()[:-2]):
+        files = spark.createDataFrame([("a.csv", value), ("empty.csv", "")], "file_name string, value string")
+        got = scan_snapshot_csv(split_file_lines(files)).orderBy("line_no").collect()
+        assert [(r.file_name, r.line_no, r.title) for r in got] == [
+            ("a.csv", i + 2, t) for i, t in enumerate(titles)]
+
+
 def test_chain_stop_reasons(spark):
     df = spark.createDataFrame(_pages(), PAGES)
     got = {r.run_id: (r.pages_accepted, r.stop_reason, r.stop_page)
