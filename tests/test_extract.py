@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import json
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from shelftrack.operators.products import first_seen_items, flatten_products
 from shelftrack.operators.record_typing import load_with_reject_limit
 from shelftrack.plans.extract import run_crawl_archive
 from shelftrack.schemas import SNAPSHOT_COLUMNS
+from shelftrack.sources.run_files import write_named_text_files
 from shelftrack.sources.search_pages import scan_search_pages
 from shelftrack.sources.snapshot_csv import lines_from_csv_folder, scan_snapshot_csv, split_file_lines
 
@@ -133,6 +135,13 @@ def test_flatten_and_first_seen(spark):
     assert one.category_name == "Smart Phones" and one.department_slug == "phones"
 
 
+def test_files_go_to_a_local_folder_in_any_notation(spark, scratch):
+    for i, folder in enumerate((scratch, f"file:{scratch}", f"file://{scratch}")):
+        files = spark.createDataFrame([(f"{i}.txt", "text")], "name string, content string")
+        write_named_text_files(files, folder).collect()
+    assert sorted(p.name for p in pathlib.Path(scratch).glob("*.txt")) == ["0.txt", "1.txt", "2.txt"]
+
+
 def test_extract_csv_round_trips_through_the_loader(spark, scratch):
     df = spark.createDataFrame(_pages(), PAGES)
     out = run_crawl_archive(spark, df, scratch, max_pages=3)
