@@ -33,6 +33,9 @@ SKETCH_BITS, SKETCH_PARTS = 20, 64
 PICK_BITS = 24
 #: Bits of a set's parity map: two sets differ in at least as many shingles as their maps in bits.
 PARITY_BITS = 1024
+#: Sets per shingle that all others are compared with before the last round, which leaves none
+#: out.  They join most of a large group, so that few of its sets are apart by then.
+HUBS = (4, 32)
 #: Bytes of text hashed at once.
 BLOCK_BYTES = 1 << 20
 
@@ -189,10 +192,11 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> DataFra
 
 
 def _shared_shingles(prefixes: DataFrame) -> DataFrame:
-    """``token``, ``set_id`` and ``size`` of the sets of groups that share a first shingle.
+    """``token``, ``set_id``, ``size``, ``parity`` and ``at`` of the sets of groups that share a first
+    shingle, which is the set's number ``at`` in the order of all shingles.
 
     Most shingles occur once.  A map of the others keeps them out of the join.  Of
-    shingles that the very same groups share, one is enough.
+    shingles that the very same groups share, the first is enough.
     """
     shared = prefixes.sparkSession.sparkContext.broadcast(
         repeated_map(prefixes.select(F.explode("prefix"))))
@@ -200,44 +204,62 @@ def _shared_shingles(prefixes: DataFrame) -> DataFrame:
     def make_mapper():
         def mapper(group_id, prefix):
             tokens = np.array(prefix, np.int64)
-            for token in tokens[is_repeated(shared.value, tokens.view(np.uint64))].tolist():
-                yield token, group_id
+            for at in np.flatnonzero(is_repeated(shared.value, tokens.view(np.uint64))).tolist():
+                yield int(tokens[at]), group_id, at
         return mapper
 
-    tokens = stored(map_rows(prefixes.select("group_id", "prefix"), make_mapper, "token long, group_id long").distinct())
-    members = prefixes.select("group_id", "set_id", "size").distinct()
+    tokens = stored(map_rows(prefixes.select("group_id", "prefix"), make_mapper,
+                             "token long, group_id long, at int").distinct())
+    members = prefixes.select("group_id", "set_id", "size", "parity").distinct()
     kept = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("group_id")).alias("x"),
-                                        F.bit_xor(F.xxhash64("group_id", F.lit(1))).alias("y"))
-            .where("n > 1").groupBy("n", "x", "y").agg(F.min("token").alias("token")))
+                                        F.bit_xor(F.xxhash64("group_id", F.lit(1))).alias("y"), F.min("at").alias("at"))
+            .where("n > 1").groupBy("n", "x", "y").agg(F.min_by("token", "at").alias("token")))
     met = tokens.join(kept, "token", "left_semi")
     by_group = Window.partitionBy("group_id")
     together = (members.withColumn("n", F.count("*").over(by_group)).where("n > 1")
-                .select(F.col("group_id").alias("token"), "set_id", "size"))
-    return met.join(members, "group_id").select("token", "set_id", "size").union(together)
+                .select(F.col("group_id").alias("token"), "set_id", "size", "parity", F.lit(0).alias("at")))
+    return met.join(members, "group_id").select("token", "set_id", "size", "parity", "at").union(together)
+
+
+def _similar(percent: int):
+    """Whether sets of ``total`` shingles together are similar enough if they share ``shared``."""
+    return F.expr(f"100L * shared >= {percent}L * (total - shared)")
 
 
 def _open_pairs(entries: DataFrame, percent: int, hubs: int | None) -> DataFrame:
-    """Pairs of sets that share a token, have fitting sizes and lie in different components.
+    """Pairs ``a`` and ``b`` that share a token, may be similar and lie in different components,
+    with the ``total`` of their sizes and a bound of what they have ``shared``.
 
     Per token, the sets outside its largest component are compared with all sets of other
-    components; with ``hubs``, only that many of them.
+    components.  With ``hubs``, only that many sets, of the largest component first, are
+    compared with the others; they are always ``a``.  The first token that two sets share
+    leaves them no more to share than what follows it in either, so pairs for which that is
+    too little are left out there.  Parity maps bound it for all others.
     """
     sizes = entries.groupBy("token", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("token").agg(F.count("*").alias("components"),
                                          F.max(F.struct("n", "component"))["component"].alias("largest"))
     open_ = entries.join(largest.where("components > 1"), "token")
-    apart = open_.where("component != largest")
+    apart = F.col("component") != F.col("largest")
     if hubs:
-        order = Window.partitionBy("token").orderBy(F.xxhash64("set_id"), "set_id")
-        apart = apart.withColumn("at", F.row_number().over(order)).where(F.col("at") <= hubs)
-    left = apart.select("token", F.col("set_id").alias("x"), F.col("size").alias("x_size"),
+        order = Window.partitionBy("token").orderBy(apart, F.xxhash64("set_id"), "set_id")
+        some = open_.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= hubs)
+    else:
+        some = open_.where(apart)
+    left = some.select("token", F.col("set_id").alias("x"), F.col("size").alias("x_size"),
+                        F.col("at").alias("x_at"), F.col("parity").alias("x_parity"),
                         F.col("component").alias("x_component"))
-    fits = (F.least("size", "x_size") * 100 >= F.greatest("size", "x_size") * percent)
-    # Sets that come first where hubs are picked are always a, so that few sets are.
-    first = F.xxhash64("x") < F.xxhash64("set_id")
-    return (open_.join(left, "token").where((F.col("component") != F.col("x_component")) & fits)
+    rest = F.least(F.col("size") - F.col("at"), F.col("x_size") - F.col("x_at"))
+    total = F.col("size") + F.col("x_size")
+    differ = sum((F.bit_count(F.get("parity", F.lit(k)).bitwiseXOR(F.get("x_parity", F.lit(k))))
+                  for k in range(PARITY_BITS // 64)), F.lit(0))
+    first = F.lit(True) if hubs else F.col("x") < F.col("set_id")
+    return (open_.join(left, "token")
+            .where((F.col("component") != F.col("x_component")) & (rest * (100 + percent) >= total * percent))
             .select(F.when(first, F.col("x")).otherwise(F.col("set_id")).alias("a"),
-                    F.when(first, F.col("set_id")).otherwise(F.col("x")).alias("b")).distinct())
+                    F.when(first, F.col("set_id")).otherwise(F.col("x")).alias("b"),
+                    total.alias("total"), ((total - differ) / 2).alias("shared"))
+            .where(_similar(percent)).distinct())
 
 
 def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFrame) -> DataFrame:
@@ -269,23 +291,6 @@ def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFram
     return _map_sets(rows, make_mapper, "set_id long, shingles array<long>", wanted)
 
 
-def _similar(percent: int):
-    """Whether sets of ``total`` shingles together are similar enough if they share ``shared``."""
-    return F.expr(f"100L * shared >= {percent}L * (total - shared)")
-
-
-def _possible(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
-    """The pairs that may be similar by their sizes and parity maps, which bound what they share."""
-    for side in ("a", "b"):
-        pairs = pairs.join(maps.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"),
-                                       F.col("parity").alias(f"parity_{side}")), side)
-    differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda total, n: total + n)
-    total = F.col("size_a") + F.col("size_b")
-    return pairs.select("a", "b", total.alias("total"), ((total - differ) / 2).alias("shared")).where(
-        _similar(percent))
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are as similar as asked."""
     a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
@@ -307,16 +312,14 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     prefixes = stored(_prefixes(documents, _shingle_counts(described), percent))
     shared = stored(_shared_shingles(prefixes))
     described = described.where("part is null").drop("part", "counts")
-    maps = stored(prefixes.select("set_id", "size", "parity")
-                  .join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]))
     links, components = None, None
-    for hubs in (4, None):
+    for hubs in (*HUBS, None):
         if components is None:
             entries = shared.withColumn("component", F.col("set_id"))
         else:
             entries = shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
                 "component", F.coalesce("component", "set_id"))
-        pairs = _possible(_open_pairs(entries, percent, hubs), maps, percent)
+        pairs = _open_pairs(entries, percent, hubs)
         if hubs:  # the likeliest partner of each set will do for now
             pairs = pairs.groupBy("b").agg(F.max_by(F.struct("a", "total"), F.struct(F.col("shared") / F.col("total"), "a"))
                                            .alias("best")).select("best.a", "b", "best.total")
