@@ -12,13 +12,14 @@ from shelftrack.session import job
 from shelftrack.tables import read_table
 
 
-def last_loaded(raw: DataFrame, keys: list[str], order: list, value: str) -> DataFrame:
-    """``keys`` and ``value`` of one row per ``keys``: the greatest by ``order``."""
-    best = F.max(F.struct(*[c.alias(f"o{k}") for k, c in enumerate(order)], F.col(value).alias("value")))
-    return raw.groupBy(*keys).agg(best.alias("best")).select(*keys, F.col("best.value").alias(value))
+def last_loaded(raw: DataFrame, keys: list[str], order: list, *values: str) -> DataFrame:
+    """``keys`` and ``values`` of one row per ``keys``: the greatest by ``order``."""
+    best = F.max(F.struct(*[c.alias(f"o{k}") for k, c in enumerate(order)],
+                          F.struct(*values).alias("values")))
+    return raw.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.values.*")
 
 
-def _lowest_first(price: str):
+def lowest_first(price: str):
     """For the greatest row: lower prices above higher ones, NULL below all."""
     return F.struct(F.col(price).isNotNull(), -F.col(price))
 
@@ -26,7 +27,7 @@ def _lowest_first(price: str):
 def price_change_events(raw: DataFrame) -> DataFrame:
     """Observations whose lowest offer price differs from the product's previous priced one."""
     seen = last_loaded(raw, ["product_id", "scraped_at"],
-                       [F.col("_loaded_at"), F.col("_source_file"), _lowest_first("price_min")], "price_min")
+                       [F.col("_loaded_at"), F.col("_source_file"), lowest_first("price_min")], "price_min")
     prices = seen.where("price_min is not null").withColumn("new_price", F.col("price_min").cast(MONEY_TYPE))
     before = Window.partitionBy("product_id").orderBy("scraped_at")
     changed = (prices.withColumn("old_price", F.lag("new_price").over(before))
@@ -55,7 +56,7 @@ def category_price_index(raw: DataFrame) -> DataFrame:
     """Median and mean lowest price per category and UTC day, each product by its last row there."""
     days = raw.withColumn("scrape_date", utc_date(F.col("scraped_at")))
     last = last_loaded(days, ["category_slug", "scrape_date", "product_id"],
-                       [F.col("scraped_at"), F.col("_loaded_at"), F.col("_source_file"), _lowest_first("price_min")],
+                       [F.col("scraped_at"), F.col("_loaded_at"), F.col("_source_file"), lowest_first("price_min")],
                        "price_min").where("price_min is not null")
     return last.groupBy("category_slug", "scrape_date").agg(
         F.count("*").alias("products"), F.median("price_min").alias("median_price"),

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
 
-from shelftrack.plans import catalog, marts
-from shelftrack.tables import TABLES
+from shelftrack.plans import audit, catalog, market, marts
 
 # A regular scale folder and the small folder with NULLs, repeated rows and repeated keys.
 FOLDERS = ("sf0.01", "odd")
@@ -29,6 +29,12 @@ CASES = {
                                  catalog.REPEATED_OBSERVATIONS_SQL),
     "check_review_distribution": (catalog.run_check_review_distribution,
                                   catalog.REVIEW_DISTRIBUTION_SQL),
+    "load_ledger_history": (audit.run_load_ledger_history, audit.LOAD_LEDGER_HISTORY_SQL),
+    "load_latency": (audit.run_load_latency, audit.LOAD_LATENCY_SQL),
+    "reconcile_loads": (audit.run_reconcile_loads, audit.RECONCILE_LOADS_SQL),
+    "verify_discounts": (market.run_verify_discounts, market.VERIFY_DISCOUNTS_SQL),
+    "assortment_changes": (market.run_assortment_changes, market.ASSORTMENT_CHANGES_SQL),
+    "review_growth": (market.run_review_growth, market.REVIEW_GROWTH_SQL),
 }
 
 
@@ -51,8 +57,8 @@ def data_dir(request):
 def duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for path in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     yield con
     con.close()
 
