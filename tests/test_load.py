@@ -16,9 +16,11 @@ from shelftrack.operators.upsert import (
     upsert_into_table,
     write_raw_days,
 )
-from shelftrack.schemas import RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_COLUMNS
+from shelftrack.plans.load import run_load
+from shelftrack.schemas import LEDGER_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_COLUMNS
 from shelftrack.sources.manifest import invalid_manifests, parse_category_manifest
 from shelftrack.sources.snapshot_csv import scan_snapshot_csv, validate_snapshot_files
+from shelftrack.streaming.ingest import SnapshotIngest
 
 LINES = "file_name string, line_no int, line string"
 TS = "2026-02-03T04:05:06.123456+00:00"
@@ -132,6 +134,39 @@ def test_upsert_matches_dictionary_semantics_and_is_idempotent(spark, scratch):
         assert stored == want, attempt
 
 
+def test_load_job_skips_merged_files_and_retries_failed_ones(spark, scratch):
+    lines = spark.createDataFrame(
+        _file("good.csv", [_record("1"), _record("x"), _record("2")])
+        + _file("bad.csv", [_record("3")], [c for c in SNAPSHOT_COLUMNS if c != "brand"]), LINES)
+    old = _raw_rows(random.Random(1), 6, "old.csv", dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc))
+    write_raw_days(spark.createDataFrame(old, RAW_SCHEMA), f"{scratch}/raw")
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{scratch}/ledger")
+    metrics, tables = [], []
+    for run in range(2):
+        result = run_load(spark, lines, f"{scratch}/raw", f"{scratch}/ledger", f"{scratch}/run{run}")
+        metrics.append({r.file_name: (r.outcome, r.rows_processed, r.rows_inserted, r.rows_skipped, r.rows_failed)
+                        for r in result["metrics"].collect()})
+        tables.append(sorted((tuple(r) for r in result["raw"].collect()), key=repr))
+        assert {r.file_name: r.status for r in result["ledger"].collect()} == {"good.csv": "merged", "bad.csv": "failed"}
+    failed = {"bad.csv": ("failed", 1, 0, 0, 1)}
+    assert metrics == [{"good.csv": ("merged", 3, 2, 0, 1)} | failed, {"good.csv": ("skipped", 3, 0, 3, 0)} | failed]
+    assert tables[0] == tables[1] and len(tables[0]) == len(old) + 2
+
+
+def test_ingestion_of_a_repeated_batch_changes_nothing(spark, scratch):
+    text = "".join(line + "\r\n" for _, _, line in _file("a.csv", [_record("1"), _record("x"), _record("2", "a\r\nb")]))
+    files = spark.createDataFrame([("a.csv", text, dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc))],
+                                  "file_name string, value string, loaded_at timestamp")
+    ingest = SnapshotIngest(spark, f"{scratch}/raw", f"{scratch}/state")
+    states = []
+    for _ in range(3):
+        ingest.load_batch(files, 0)
+        tables = (read_raw_table(spark, f"{scratch}/raw"), ingest.ledger(), spark.read.parquet(ingest.quarantine_path))
+        states.append([sorted((repr(r) for r in t.drop("updated_at").collect())) for t in tables])
+    assert [len(rows) for rows in states[0]] == [2, 1, 1]
+    assert states[0] == states[1] == states[2]
+
+
 def test_manifest_parsing_rejects_broken_files(spark):
     rows = [("good.csv", 1, "# departments"), ("good.csv", 2, " phones , smartphones-1 "),
             ("good.csv", 3, ""), ("good.csv", 4, "tv,televisions-2"),
