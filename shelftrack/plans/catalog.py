@@ -159,6 +159,9 @@ def run_check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(_raw(spark, data_dir))
+    stored = scratch_dir(spark, "checks") + "/dim_products"  # many checks read the dimension
+    m["dim_products"].write.parquet(stored)
+    m["dim_products"] = spark.read.parquet(stored)
     m["price_intelli"] = price_intelligence(m["fct_price_snapshots"], m["dim_products"])
     return Q.quality_report(m)
 
