@@ -2,7 +2,7 @@
 
 Each stage reads the documents that the stage before it kept.  Stages return the
 columns of ``documents``, with changed texts where the stage rewrites them; the last
-one returns the pieces of the packed training sequences.
+one returns the pieces of the packed training sequences with their token ids.
 """
 
 from __future__ import annotations

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -124,12 +123,11 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, length: int, end_id: int) -> DataFrame:
-    """Ids of each document cut into full sequences and a remainder.
+def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """All ids of each document as ``ids``, in 16 bits each where they fit, else in 32.
 
-    ``block_crcs`` has the CRC-32 of each full sequence, ``tail`` the ids of the
-    remainder, ``n_tokens`` counts all ids with the closing ``end_id``, and
-    ``x0 .. x2`` place the document in the projected space.
+    ``n_tokens`` counts them with the closing ``end_id``, and ``x0 .. x2`` place the
+    document in the projected space.
     """
     projection = np.random.default_rng(7).choice([-1.0, 1.0], size=(HASH_BUCKETS, DIMENSIONS))
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -142,16 +140,12 @@ def tokenize(documents: DataFrame, tokenizer_file: str, length: int, end_id: int
             ids = np.frombuffer(packed, dtype="<u4")
             counts = np.bincount(ids % HASH_BUCKETS, minlength=HASH_BUCKETS)
             x = counts @ projection / len(ids)
-            full = len(ids) // length * length
-            crcs = [zlib.crc32(packed[4 * at:4 * (at + length)]) for at in range(0, full, length)]
-            tail = ids[full:]
-            narrow = tail.astype("<u2") if len(tail) and tail.max() < 65536 else tail
-            yield doc_id, len(ids), crcs, narrow.tobytes(), *map(float, x)
+            narrow = ids.astype("<u2") if ids.max() < 65536 else ids
+            yield doc_id, len(ids), narrow.tobytes(), *map(float, x)
         return mapper
 
     return map_rows(documents.select("doc_id", "text"), make_mapper,
-                    "doc_id long, n_tokens long, block_crcs array<long>, tail binary, "
-                    "x0 double, x1 double, x2 double")
+                    "doc_id long, n_tokens long, ids binary, x0 double, x1 double, x2 double")
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 1024,
@@ -160,10 +154,10 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 1024
 
     A null text counts as empty and is still closed by ``end_id``.  Repeated rows
     are packed as often as they occur.  Returns ``doc_id``, ``start`` and ``length``
-    of the piece in its document, ``ids_crc32``, ``doc_tokens``, and the piece's
-    ``sequence_id`` and ``offset`` there.
+    of the piece in its document, its ``ids`` (little-endian, 32 bits each), ``doc_tokens``,
+    and the piece's ``sequence_id`` and ``offset`` there.
     """
-    tokens = stored(tokenize(documents, tokenizer_file, length, end_id))
+    tokens = stored(tokenize(documents, tokenizer_file, end_id))
     axes = [f"x{d}" for d in range(DIMENSIONS)]
     spread = tokens.agg(*[F.avg(c).alias(f"{c}_mean") for c in axes],
                         *[F.stddev(c).alias(f"{c}_sd") for c in axes]).first()
@@ -179,21 +173,19 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 1024
         next_id = TaskContext.get().partitionId() << 40
         open_id, filled = -1, 0
 
-        def packer(doc_id, n_tokens, crcs, tail):
+        def packer(doc_id, n_tokens, packed):
             nonlocal next_id, open_id, filled
-            for k, crc in enumerate(crcs):
-                yield doc_id, k * length, length, crc, n_tokens, next_id, 0
-                next_id += 1
-            at = len(crcs) * length
-            left = n_tokens - at
-            ids = np.frombuffer(tail, dtype="<u2" if len(tail) == 2 * left else "<u4")
-            while left:
+            ids = np.frombuffer(packed, dtype="<u2" if len(packed) == 2 * n_tokens else "<u4").astype("<u4")
+            at = 0
+            while n_tokens - at >= length:
+                yield doc_id, at, length, ids[at:at + length].tobytes(), n_tokens, next_id, 0
+                at, next_id = at + length, next_id + 1
+            while at < n_tokens:
                 if open_id < 0:
                     open_id, filled, next_id = next_id, 0, next_id + 1
-                take = min(left, length - filled)
-                crc = zlib.crc32(ids[len(ids) - left:len(ids) - left + take].astype("<u4").tobytes())
-                yield doc_id, at, take, crc, n_tokens, open_id, filled
-                at, left, filled = at + take, left - take, filled + take
+                take = min(n_tokens - at, length - filled)
+                yield doc_id, at, take, ids[at:at + take].tobytes(), n_tokens, open_id, filled
+                at, filled = at + take, filled + take
                 if filled == length:
                     open_id = -1
         return packer
@@ -202,8 +194,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, length: int = 1024
     keyed = (tokens.withColumn("curve_key", curve_key(*axes))
              .withColumn("tie", F.xxhash64("doc_id")).drop(*axes))
     ranged = keyed.repartitionByRange("curve_key", "tie").sortWithinPartitions("curve_key", "tie")
-    return map_rows(ranged.select("doc_id", "n_tokens", "block_crcs", "tail"), make_packer,
-                    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+    return map_rows(ranged.select("doc_id", "n_tokens", "ids"), make_packer,
+                    "doc_id long, start long, length long, ids binary, doc_tokens long, "
                     "sequence_id long, offset long")
 
 
@@ -212,5 +204,7 @@ def default_tokenizer_file() -> str:
 
 
 def run_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 ids."""
-    return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file())
+    """All documents packed into sequences of 1024 ids, with a checksum for the ids of each piece."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from shelftrack.llm import curve_packing, token_counts, vector_search
+from shelftrack.tables import read_table
 
 TEXTS = ["The cat sat on the mat.\nIt  purred, didn't it?", "", None, " lead  and trail \n\n x\u00a0y  ", "été déjà vu " * 900,
          "a <|endoftext|> b", "\t\ttabs\t and\r\nlines", "same words here", "same words here", "日本語 テキスト ok", "x" * 5000]
@@ -37,7 +38,7 @@ def test_packing_keeps_every_id_once(spark, tokenizer_dir):
         at = 0
         for r in sorted((r for r in rows if r.doc_id == k), key=lambda r: r.start):
             piece = np.array(ids[r.start:r.start + r.length], "<u4")
-            assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(piece.tobytes()))
+            assert (r.start, r.doc_tokens, bytes(r.ids)) == (at, len(ids), piece.tobytes())
             at += r.length
             sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
         assert at == len(ids)
@@ -50,6 +51,15 @@ def test_packing_keeps_every_id_once(spark, tokenizer_dir):
     assert sum(sum(n for _, n in p) < 64 for p in sequences.values()) <= 8  # one per range at most
 
 
+def test_packed_sequences_have_the_checksum_of_their_ids(spark, data_root):
+    found = curve_packing.run_packed_sequences(spark, f"{data_root}/sf0.001").where("doc_id is not null")
+    texts = {r.doc_id: r.text for r in read_table(spark, f"{data_root}/sf0.001", "documents").collect()}
+    plain = Tokenizer.from_file(curve_packing.default_tokenizer_file())
+    for r in found.limit(50).collect():
+        ids = plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [0]
+        assert r.ids_crc32 == zlib.crc32(np.array(ids[r.start:r.start + r.length], "<u4").tobytes())
+
+
 def test_packing_an_empty_table(spark, tokenizer_dir):
     docs = spark.createDataFrame([], "doc_id long, text string, curve_key string")
     assert curve_packing.pack_documents(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
