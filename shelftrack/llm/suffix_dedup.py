@@ -3,7 +3,9 @@
 Every string of 100 bytes has a fingerprint: the smallest hash of the 32-byte strings in
 it.  Equal strings have equal fingerprints, so texts are cut into regions of one
 fingerprint each, and only fingerprints that occur more than once go on.  All regions
-of a fingerprint meet in one shard, equal ones as a single row.
+of a fingerprint meet in one shard, equal ones as a single row.  A fingerprint with too
+many different regions for one shard, such as those at the edges of a passage that many
+texts share, is split: its strings go on one by one, each under its own hash.
 
 A shard sorts all its suffixes by induced sorting.  Suffixes are classed by whether they
 are smaller than the next one; the leftmost of each smaller run are sorted first, and
@@ -189,6 +191,10 @@ def _repeated_map(documents: DataFrame, length: int) -> np.ndarray:
     return repeated_map(chosen.select(F.explode("prints")))
 
 
+def _region_id(region: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(region, digest_size=8).digest(), "little", signed=True)
+
+
 def _regions(documents: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
     """Regions whose fingerprint repeats: place, number of starts, and text."""
     shared = documents.sparkSession.sparkContext.broadcast(repeated)
@@ -206,14 +212,48 @@ def _regions(documents: DataFrame, repeated: np.ndarray, length: int) -> DataFra
                 for at in range(begins[k], ends[k], REGION_STARTS):
                     region = text[at:min(at + REGION_STARTS, int(ends[k])) - 1 + length]
                     yield (doc_id, text_id, at, int(prints[begins[k]].view(np.int64)),
-                           int.from_bytes(hashlib.blake2b(region, digest_size=8).digest(), "little", signed=True), region)
+                           _region_id(region), region)
         return mapper
 
     return map_rows(documents.select("doc_id", "text_id", F.col("text").cast("binary")), make_mapper,
                     "doc_id long, text_id long, start long, print long, region_id long, region binary")
 
 
-def _earliest(regions: DataFrame, length: int) -> DataFrame:
+def _split_common(regions: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """``regions``, with single strings in place of those whose fingerprint would outgrow a shard.
+
+    Equal strings have equal hashes, which take the place of the fingerprint.  Strings that
+    occur once are left out, as they repeat nothing.
+    """
+    n_bytes = F.count_distinct("region_id") * (REGION_STARTS - 1 + length)
+    # Each has more than ``shard_bytes`` of text, so that there are few.
+    common = stored(regions.groupBy("print").agg(n_bytes.alias("n")).where(F.col("n") > shard_bytes).select("print"))
+    if common.isEmpty():
+        return regions
+    large = regions.join(F.broadcast(common), "print", "left_semi").select("doc_id", "text_id", "start", "region")
+
+    def make_hasher():
+        def mapper(region):
+            yield (string_hashes(np.frombuffer(region, np.uint8), length).view(np.int64),)
+        return mapper
+
+    hashes = map_rows(large.select("region"), make_hasher, "prints array<long>")
+    shared = regions.sparkSession.sparkContext.broadcast(repeated_map(hashes.select(F.explode("prints"))))
+
+    def make_splitter():
+        def mapper(doc_id, text_id, start, region):
+            prints = string_hashes(np.frombuffer(region, np.uint8), length)
+            for k in np.flatnonzero(is_repeated(shared.value, prints)).tolist():
+                string = region[k:k + length]
+                yield doc_id, text_id, start + k, int(prints[k].view(np.int64)), _region_id(string), string
+        return mapper
+
+    strings = stored(map_rows(large, make_splitter, "doc_id long, text_id long, start long, print long, "
+                              "region_id long, region binary"))
+    return regions.join(F.broadcast(common), "print", "left_anti").unionByName(strings)
+
+
+def _earliest(regions: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """``region_id`` with the earliest places of its strings, from one suffix array per shard."""
     distinct = regions.groupBy("print", "region_id", "region").agg(
         F.min(F.struct("doc_id", "start")).alias("place")).select(
@@ -235,7 +275,7 @@ def _earliest(regions: DataFrame, length: int) -> DataFrame:
 
         def mapper(print_, region_id, region, doc_id, start):
             nonlocal size, last
-            if size >= SHARD_BYTES and print_ != last:
+            if size >= shard_bytes and print_ != last:
                 yield from flush()
             held.append((region_id, region, doc_id, start))
             size, last = size + len(region), print_
@@ -246,7 +286,7 @@ def _earliest(regions: DataFrame, length: int) -> DataFrame:
     return map_rows(ordered, make_mapper, "region_id long, first long, last long, from_doc long, from_start long")
 
 
-def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Each document row without the bytes of strings that start earlier as well.
 
     A byte goes if any ``length``-byte string over it also starts in a document with a
@@ -256,8 +296,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """
     texts = documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text",
                              F.xxhash64("text").alias("text_id"))
-    regions = stored(_regions(texts, _repeated_map(texts, length), length))
-    places = regions.drop("region", "print").join(_earliest(regions, length), "region_id")
+    regions = _split_common(stored(_regions(texts, _repeated_map(texts, length), length)), length, shard_bytes)
+    places = regions.drop("region", "print").join(_earliest(regions, length, shard_bytes), "region_id")
     earlier = F.expr("from_doc < doc_id or from_doc = doc_id and from_start < start + first")
     spans = (places.where(earlier).groupBy("doc_id", "text_id").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + length).alias("b")))

@@ -1,6 +1,7 @@
 """Suffix arrays and repeated strings against brute force."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shelftrack.llm import suffix_dedup
 
@@ -14,16 +15,8 @@ def test_suffix_array_matches_sorting():
             assert suffix_dedup.suffix_array(text).tolist() == expected
 
 
-def test_repeated_strings_match_brute_force(spark):
-    rng = np.random.default_rng(9)
-
-    def noise(n):
-        return "".join(rng.choice(list("abcdefgh é"), n))
-    shared, other = noise(260), noise(130)
-    texts = [None, "", "short", noise(300), shared, noise(50) + shared + noise(50), shared[20:200] + other, "ab" * 200,
-             noise(40) + "ab" * 70 + noise(9), shared[:99] + "Z" + shared[99:], "x" * 117, other + other, noise(99)]
-    texts += [texts[5]] * 4 + [other[5:110] + shared[100:230]]
-    docs = spark.createDataFrame([(k * 3, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, region string")
+def without_repeats(texts):
+    """By document id (three times the place in ``texts``): what is left, and the numbers of bytes, removed bytes and spans."""
     seen, expected = set(), {}
     for k, text in enumerate(texts):
         data = (text or "").encode()
@@ -35,5 +28,38 @@ def test_repeated_strings_match_brute_force(spark):
         runs = int((gone[:-1] & ~np.concatenate(([False], gone[:-2]))).sum()) if len(data) else 0
         rest = bytes(b for b, g in zip(data, gone) if not g)
         expected[k * 3] = (rest, len(data), int(gone.sum()), runs)
+    return expected
+
+
+def test_repeated_strings_match_brute_force(spark):
+    rng = np.random.default_rng(9)
+
+    def noise(n):
+        return "".join(rng.choice(list("abcdefgh é"), n))
+    shared, other = noise(260), noise(130)
+    texts = [None, "", "short", noise(300), shared, noise(50) + shared + noise(50), shared[20:200] + other, "ab" * 200,
+             noise(40) + "ab" * 70 + noise(9), shared[:99] + "Z" + shared[99:], "x" * 117, other + other, noise(99)]
+    texts += [texts[5]] * 4 + [other[5:110] + shared[100:230]]
+    docs = spark.createDataFrame([(k * 3, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, region string")
     found = suffix_dedup.remove_repeats(docs).collect()
-    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == expected
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == without_repeats(texts)
+
+
+def test_passage_shared_by_many_texts_is_split_over_shards(spark):
+    rng = np.random.default_rng(10)
+
+    def noise(n):
+        return "".join(rng.choice(list("abcdefgh"), n))
+    shared = noise(300)
+    texts = [noise(80) + shared + noise(80) for _ in range(120)] + [noise(90) + "ab" * 80 + noise(5)] * 2
+    docs = spark.createDataFrame([(k * 3, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = suffix_dedup.remove_repeats(docs, shard_bytes=4000).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == without_repeats(texts)
+
+    rows = docs.withColumn("text_id", F.col("doc_id"))
+    regions = suffix_dedup._regions(rows, suffix_dedup._repeated_map(rows, 100), 100)
+
+    def largest(regions):
+        sizes = regions.select("print", "region").distinct().groupBy("print").agg(F.sum(F.length("region")).alias("n"))
+        return sizes.agg(F.max("n")).first()[0]
+    assert largest(regions) > 4000 >= largest(suffix_dedup._split_common(regions, 100, 4000))
