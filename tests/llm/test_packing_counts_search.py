@@ -75,7 +75,7 @@ def test_token_counts_match_the_unigram_tokenizer():
     assert counter._unknown == lowest - 10
     for _ in range(3000):
         word = "".join(rng.choice(list("abcxé"), size=rng.integers(1, 12)))
-        assert counter[word] == len(plain.encode("▁" + word).ids), word
+        assert counter["▁" + word] == len(plain.encode("▁" + word).ids), word
 
 
 def test_token_counts_of_odd_texts(spark, tokenizer_dir):
@@ -85,6 +85,13 @@ def test_token_counts_of_odd_texts(spark, tokenizer_dir):
     assert found[0].n_tokens == 0 and found[2].n_tokens >= 2
 
 
+def test_token_counts_include_white_space_and_bytes(spark, tokenizer_dir):
+    texts = {"a b": 2, "a\nb": 3, "a\tb": 3, "a  b": 3, "a\n\nb": 4, "\u9f98\u9750\u9f49": 10}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = token_counts.count_tokens(docs, os.path.join(tokenizer_dir, "piece_bpe_32k.model")).collect()
+    assert {list(texts)[r.doc_id]: r.n_tokens for r in found} == texts
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(5)
     points = np.round(rng.normal(size=(700, 6)), 1)
