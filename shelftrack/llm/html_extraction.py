@@ -135,24 +135,36 @@ def main_text(page: str) -> str:
     """Good blocks joined by line feeds.
 
     Open blocks take the label that both decided neighbours share.  Where these differ
-    or are missing, blocks within an ``article`` or ``main`` element are good, and so is
-    any block of a page without such an element that touches a good one.
+    or one is missing, blocks within an ``article`` or ``main`` element are good, and so are
+    those next to a good block that lies outside such elements too.  If such elements hold
+    a good block, what is bad there only interrupts the text, and all their open blocks are
+    good.  On a page without any good block, all open ones are kept.
     """
     blocks = split_blocks(page)
     first = [judge_block(b) for b in blocks]
-    before, label = [], None
-    for known in first:
-        label = known if known is not None else label
-        before.append(label)
-    keep, label = [], None
-    has_main = any(b.main for b in blocks)
-    for block, known, previous in zip(reversed(blocks), reversed(first), reversed(before)):
-        label = known if known is not None else label
-        if known is None:
-            known = block.main if has_main else bool(previous or label)
-        if known:
-            keep.append(block.text)
-    return "\n".join(reversed(keep))
+    if True not in first:
+        return "\n".join(b.text for b, known in zip(blocks, first) if known is None)
+
+    def nearest(order) -> list[int | None]:
+        """For each block, the last decided one before it in ``order``."""
+        found, last = [None] * len(blocks), None
+        for k in order:
+            last = k if first[k] is not None else last
+            found[k] = last
+        return found
+
+    text_in_main = any(known and b.main for b, known in zip(blocks, first))
+    keep = []
+    for k, (before, after) in enumerate(zip(nearest(range(len(blocks))), nearest(reversed(range(len(blocks)))))):
+        decided = [n for n in (before, after) if n is not None]
+        labels = [first[n] for n in decided]
+        if len(labels) == 2 and labels[0] == labels[1]:
+            good = labels[0] or (first[k] is None and blocks[k].main and text_in_main)
+        else:
+            good = blocks[k].main or any(first[n] and not blocks[n].main for n in decided)
+        if good:
+            keep.append(blocks[k].text)
+    return "\n".join(keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -149,6 +149,20 @@ in two lines.<br><p>Short.</p><p>Fish &lt;3 chips &eacute;</p><div class="share"
 <footer>&copy; the site</footer>"""
 
 
+def test_open_blocks_follow_their_neighbours():
+    long = "it is the text of a page " * 9
+    links = "<nav><a href=x>Home</a></nav>"
+    cases = {
+        "<p>Lyhyt teksti.</p><p>Toinen kappale.</p>": ["Lyhyt teksti.", "Toinen kappale."],
+        f"<div><h1>Title</h1><p>{long}<p>Short.<p>{long}<p>End.</div><article><a href=x>Card</a></article>":
+            ["Title", long.strip(), "Short.", long.strip(), "End."],
+        f"<article><p>{long}</p>{links}<p>Between.</p>{links}<p>{long}</p></article><p>Imprint</p>":
+            [long.strip(), "Between.", long.strip()],
+    }
+    for body, expected in cases.items():
+        assert html_extraction.main_text(links + body + links).split("\n") == expected
+
+
 def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (3, "u", "", "x"), (4, "u", "<p>" + "it is the text of a page " * 9, "x")],
                                   "page_id long, url string, html string, text string")
