@@ -17,6 +17,11 @@ from shelftrack.tables import read_table
 LEAST_QUALITY = 0.3
 
 
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` of id and text, which tells rows without an id apart as well."""
+    return docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line field, fitted on the labelled ones, scores as bad."""
     field = quality_crf.train_quality_field(docs, read_table(spark, sf_dir, "labels"))
@@ -26,17 +31,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id.
 
-    Repeated rows are kept once; rows without an id stay, as nothing tells them apart.
+    Repeated rows are kept once.  A row without an id stays only if no row of its group has one,
+    and then one of them does.
     """
-    kept = (prefix_join.near_duplicates(docs).where("doc_id = component_id or doc_id is null")
-            .select("doc_id").distinct())
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = with_row_id(docs)
+    groups = prefix_join.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_id"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    kept = (rows.select("row_id", "doc_id").distinct().join(groups, "row_id")
+            .groupBy("component_id").agg(F.min_by("row_id", order).alias("row_id")))
+    return rows.dropDuplicates(["row_id"]).join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_id(docs)
+    found = decontamination.find_contamination(rows.select(F.col("row_id").alias("doc_id"), "text"),
+                                               read_table(spark, sf_dir, "benchmark"))
+    contaminated = found.where("contaminated").select(F.col("doc_id").alias("row_id"))
+    return rows.join(contaminated, "row_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

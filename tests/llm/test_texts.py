@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from shelftrack.llm import decontamination, html_extraction, personal_data, prefix_join, quality_crf, url_filter
 
 WORDS = "amber birch cedar delta ember frost grove heath inlet jetty knoll ledge marsh north ocean plain".split()
@@ -149,6 +150,23 @@ in two lines.<br><p>Short.</p><p>Fish &lt;3 chips &eacute;</p><div class="share"
 <footer>&copy; the site</footer>"""
 
 
+def test_pipeline_judges_rows_without_an_id(spark, scratch):
+    rng = np.random.default_rng(12)
+    first, second, alone, passage = (some_text(rng, 60) for _ in range(4))
+    rows = [(None, first), (None, first + " more"), (None, first), (7, second), (3, second + " more"),
+            (None, second + " other"), (None, alone), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).collect()]
+    of_first = [r for r in kept if r in rows[:3]]
+    assert len(of_first) == 1
+    assert Counter(kept) == Counter([*of_first, rows[4], rows[6], rows[7]])
+
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, passage), (1, passage), (None, alone), (2, alone)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated_documents(spark, docs, scratch).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, alone), (2, alone)])
+
+
 def test_open_blocks_follow_their_neighbours():
     long = "it is the text of a page " * 9
     links = "<nav><a href=x>Home</a></nav>"
