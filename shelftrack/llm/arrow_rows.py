@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 #: Output rows gathered before a batch is handed back to Spark.
 OUTPUT_ROWS = 20_000
+#: Input bytes turned into Python objects at a time, unless one row has more.
+INPUT_BYTES = 8 << 20
 
 
 def map_rows(df: DataFrame, make_mapper: Callable[[], Callable[..., Iterator[tuple]]],
@@ -26,12 +29,17 @@ def map_rows(df: DataFrame, make_mapper: Callable[[], Callable[..., Iterator[tup
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapper = make_mapper()
         rows: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+        taken = 0
+        for part in _parts(batches):
+            for row in zip(*(column.to_pylist() for column in part.columns)):
                 rows.extend(mapper(*row))
                 if len(rows) >= OUTPUT_ROWS:
                     yield _batch(rows, arrow_schema)
                     rows = []
+            taken += part.nbytes
+            if rows and taken >= INPUT_BYTES:
+                yield _batch(rows, arrow_schema)
+                rows, taken = [], 0
         finish = getattr(mapper, "finish", None)
         if finish:
             rows.extend(finish())
@@ -41,6 +49,14 @@ def map_rows(df: DataFrame, make_mapper: Callable[[], Callable[..., Iterator[tup
     return df.mapInArrow(run, schema)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows that hold about ``INPUT_BYTES`` at most."""
+    for batch in batches:
+        size = max(1, batch.num_rows // max(1, math.ceil(batch.nbytes / INPUT_BYTES)))
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
