@@ -18,7 +18,9 @@ from array import array
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from sentencepiece import SentencePieceProcessor
 
 from shelftrack.llm.arrow_rows import map_rows
 from shelftrack.tables import read_table
@@ -28,12 +30,12 @@ NO_PIECE = -float("inf")
 
 
 class PieceEncoder(dict):
-    """Ids per word of the texts that ``model`` normalized, filled as words are met.
+    """Ids per word of the texts that ``model`` normalized, as 32-bit integers, filled as words are met.
 
     The model must have pieces for the 256 bytes; they spell characters that it doesn't know.
     """
 
-    def __init__(self, model, max_entries: int = 500_000, max_length: int = 40):
+    def __init__(self, model, max_entries: int = 300_000, max_length: int = 40):
         super().__init__()
         kinds = {i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
                  for i in range(model.get_piece_size())}
@@ -56,10 +58,18 @@ class PieceEncoder(dict):
 
     def _word_pattern(self) -> str:
         """Matches stretches of text that no piece reaches beyond."""
-        if any(re.search(f"[^{WORD_MARK}]{WORD_MARK}", piece) for piece in self._ids):
+        if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self._ids):
             return r"(?s).+"
-        alone = "".join(c for c in "\n\t" if not any(c in piece for piece in self._ids))
-        return f"{WORD_MARK}*[^{WORD_MARK}{alone}]+|{WORD_MARK}+" + (f"|[{alone}]" if alone else "")
+        # Most vocabularies never join letters and punctuation.  What shares a piece stays together.
+        signs, size = {c for c in map(chr, range(128)) if not c.isalpha()}, 0
+        while len(signs) > size:
+            size = len(signs)
+            for piece in self._ids:
+                chars = set(piece) - {WORD_MARK}
+                if not signs.isdisjoint(chars):
+                    signs |= chars
+        signs = "".join(map(re.escape, sorted(signs)))
+        return f"{WORD_MARK}*[^{WORD_MARK}{signs}]+|{WORD_MARK}*[{signs}]+|{WORD_MARK}+"
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by the model's own rule: best score first, then leftmost."""
@@ -114,18 +124,18 @@ class PieceEncoder(dict):
                 before = pieces[-1] if pieces else ""
         return pieces
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple(chain.from_iterable(
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", chain.from_iterable(
             (self._ids[piece],) if piece in self._ids else (self._bytes[b] for b in piece.encode())
-            for piece in self.split(word)))
+            for piece in self.split(word))).tobytes()
         if len(word) <= self._max_length:
             if len(self) >= self._max_entries:
                 self.clear()
             self[word] = ids
         return ids
 
-    def encode(self, normalized: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self._words.findall(normalized))))
+    def encode(self, normalized: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self._words.findall(normalized))), np.intc)
 
 
 _loaded: dict[str, tuple] = {}
@@ -134,9 +144,7 @@ _loaded: dict[str, tuple] = {}
 def _model(model_file: str) -> tuple:
     """The model and its encoder, loaded once per Python process."""
     if model_file not in _loaded:
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        model = SentencePieceProcessor(model_file=model_file)
         _loaded[model_file] = model, PieceEncoder(model)
     return _loaded[model_file]
 
@@ -159,7 +167,7 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every row with the ``text`` that they spell; null ids spell none."""
     def make_mapper():
-        model, _ = _model(model_file)
+        model = SentencePieceProcessor(model_file=model_file)
 
         def mapper(doc_id, ids):
             yield doc_id, ids, model.decode(ids) if ids else ""

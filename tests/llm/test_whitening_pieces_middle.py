@@ -84,7 +84,7 @@ def test_pieces_equal_those_of_the_library(model_file):
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 8))) for _ in range(2000)]
     texts += ["".join(rng.choices("eationsrh  \n\té.,0 ▁漢", k=rng.randint(1, 40))) for _ in range(2000)]
     for text in texts:
-        assert encoder.encode(model.normalize(text)) == model.encode(text), text
+        assert encoder.encode(model.normalize(text)).tolist() == model.encode(text), text
 
 
 def test_encoded_rows_decode_to_their_texts(spark, model_file):
