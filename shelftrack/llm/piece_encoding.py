@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from itertools import chain
 
 import ahocorasick
@@ -27,30 +28,48 @@ from shelftrack.tables import read_table
 
 WORD_MARK = "▁"
 NO_PIECE = -float("inf")
+LONG_WORD = 40
 
 
-class PieceEncoder(dict):
-    """Ids per word of the texts that ``model`` normalized, as 32-bit integers, filled as words are met.
+class Remembered(dict):
+    """Results of ``compute`` by key.  Forgets all once it holds ``most``; long keys aren't kept."""
+
+    def __init__(self, compute: Callable, most: int):
+        super().__init__()
+        self._compute, self._most = compute, most
+
+    def __missing__(self, key):
+        value = self._compute(key)
+        if len(key) <= LONG_WORD:
+            if len(self) >= self._most:
+                self.clear()
+            self[key] = value
+        return value
+
+
+class PieceEncoder:
+    """Encodes texts that ``model`` normalized.
 
     The model must have pieces for the 256 bytes; they spell characters that it doesn't know.
     """
 
-    def __init__(self, model, max_entries: int = 300_000, max_length: int = 40):
-        super().__init__()
-        kinds = {i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
-                 for i in range(model.get_piece_size())}
-        self._ids = {model.id_to_piece(i): i for i, special in kinds.items() if not special}
+    def __init__(self, model, max_entries: int = 300_000):
+        special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+        self._ids = {model.id_to_piece(i): i for i in range(model.get_piece_size()) if not any(f(i) for f in special)}
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(model.is_byte, self._bytes)):
             raise ValueError("the model has no byte pieces")
         self._scores = {piece: model.get_score(i) for piece, i in self._ids.items()}
-        self._fits: dict[tuple[str, str], bool] = {}
-        self._max_entries, self._max_length = max_entries, max_length
-        # Backwards, the matches that end at a place are the pieces that start there.
-        self._starts = ahocorasick.Automaton()
+        self._fits = Remembered(self._pair_fits, max_entries)
+        self._word_ids = Remembered(self._encode_word, max_entries)
+        # Forwards, the automaton finds the longest pieces one after the other.  Backwards,
+        # the matches that end at a place are all the pieces that start there.
+        self._next, self._starts = ahocorasick.Automaton(), ahocorasick.Automaton()
         whole = {piece for piece in self._ids if len(self.merge(piece)) == 1}
         for piece in whole:
+            self._next.add_word(piece, piece)
             self._starts.add_word(piece[::-1], len(piece))
+        self._next.make_automaton()
         self._starts.make_automaton()
         self._shorter = {piece: next((n for n in range(len(piece) - 1, 1, -1) if piece[:n] in whole), 1)
                          for piece in whole}
@@ -86,37 +105,31 @@ class PieceEncoder(dict):
                 joined[at] = score(parts[at] + parts[at + 1], NO_PIECE)
         return parts
 
-    def fits(self, left: str, right: str) -> bool:
+    def _pair_fits(self, pair: tuple[str, str]) -> bool:
         """Whether merging the text of both pieces gives them back; the first piece follows no text."""
-        if len(self._fits) >= self._max_entries:
-            self._fits.clear()
-        self._fits[left, right] = fits = not left or self.merge(left + right) == [left, right]
-        return fits
+        return not pair[0] or self.merge(pair[0] + pair[1]) == [*pair]
 
     def split(self, word: str) -> list[str]:
         """The pieces and single unknown characters of ``word``."""
-        size = len(word)
-        longest = array("i", [1]) * (size + 1) if size > self._max_length else [1] * (size + 1)
+        size, fits = len(word), self._fits
+        pieces = [piece for _, piece in self._next.iter_long(word)]
+        if sum(map(len, pieces)) == size and all(map(fits.__getitem__, zip(["", *pieces], pieces))):
+            return pieces  # the longest piece was right everywhere
+        longest = array("i", [1]) * (size + 1) if size > LONG_WORD else [1] * (size + 1)
         for last, length in self._starts.iter(word[::-1]):
             if length > longest[size - 1 - last]:
                 longest[size - 1 - last] = length
         failed = bytearray(size // 8 + 1)
-        known, shorter = self._fits, self._shorter
-        pieces: list[str] = []
+        pieces = []
         before, start, length = "", 0, longest[0]
         while start < size:
             end = start + length
             piece = word[start:end]
-            fits = False
-            if not failed[end >> 3] >> (end & 7) & 1:
-                fits = known.get((before, piece))
-                if fits is None:
-                    fits = self.fits(before, piece)
-            if fits:
+            if not failed[end >> 3] >> (end & 7) & 1 and fits[before, piece]:
                 pieces.append(piece)
                 before, start, length = piece, end, longest[end]
             elif length > 1:
-                length = shorter[piece]
+                length = self._shorter[piece]
             else:
                 failed[start >> 3] |= 1 << (start & 7)
                 length = len(pieces.pop())
@@ -124,63 +137,47 @@ class PieceEncoder(dict):
                 before = pieces[-1] if pieces else ""
         return pieces
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", chain.from_iterable(
+    def _encode_word(self, word: str) -> bytes:
+        """The word's ids as 32-bit integers."""
+        return array("i", chain.from_iterable(
             (self._ids[piece],) if piece in self._ids else (self._bytes[b] for b in piece.encode())
             for piece in self.split(word))).tobytes()
-        if len(word) <= self._max_length:
-            if len(self) >= self._max_entries:
-                self.clear()
-            self[word] = ids
-        return ids
 
     def encode(self, normalized: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self._words.findall(normalized))), np.intc)
-
-
-_loaded: dict[str, tuple] = {}
-
-
-def _model(model_file: str) -> tuple:
-    """The model and its encoder, loaded once per Python process."""
-    if model_file not in _loaded:
-        model = SentencePieceProcessor(model_file=model_file)
-        _loaded[model_file] = model, PieceEncoder(model)
-    return _loaded[model_file]
+        return np.frombuffer(b"".join(map(self._word_ids.__getitem__, self._words.findall(normalized))), np.intc)
 
 
 def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id`` and piece ``ids`` of every row's ``text``; none for an empty or null one.
+    """``doc_id``, piece ``ids`` of every row's ``text``, and the text ``decoded`` from them.
 
-    Repeated rows are encoded again.  Other columns are left out.
+    An empty or null text has no ids.  Repeated rows are encoded again.  Other columns are left out.
     """
     def make_mapper():
         model, encoder = _model(model_file)
 
         def mapper(doc_id, text):
-            yield doc_id, encoder.encode(model.normalize(text)) if text else []
+            ids = encoder.encode(model.normalize(text)) if text else np.empty(0, np.intc)
+            yield doc_id, ids, model.decode(ids.tolist()) if text else ""
         return mapper
 
-    return map_rows(documents.select("doc_id", "text"), make_mapper, "doc_id long, ids array<int>")
+    return map_rows(documents.select("doc_id", "text"), make_mapper, "doc_id long, ids array<int>, decoded string")
 
 
-def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row with the ``text`` that they spell; null ids spell none."""
-    def make_mapper():
-        model = SentencePieceProcessor(model_file=model_file)
+_loaded: dict[str, tuple] = {}
 
-        def mapper(doc_id, ids):
-            yield doc_id, ids, model.decode(ids) if ids else ""
-        return mapper
 
-    return map_rows(encoded.select("doc_id", "ids"), make_mapper, "doc_id long, ids array<int>, text string")
+def _model(model_file: str) -> tuple:
+    """The model and its encoder, loaded once per Python process."""
+    if model_file not in _loaded:
+        model = SentencePieceProcessor(model_file=model_file)
+        _loaded[model_file] = model, PieceEncoder(model)
+    return _loaded[model_file]
 
 
 def run_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids under the 32k piece vocabulary, and of the text decoded from them."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), model_file)
-    return decode_ids(encoded, model_file).select(
+    return encode_texts(read_table(spark, data_dir, "documents"), model_file).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from shelftrack.llm.fill_in_middle import TokenLanes, fill_in_middle, restored_text, run_fill_in_middle, token_ends
-from shelftrack.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts
+from shelftrack.llm.piece_encoding import PieceEncoder, encode_texts
 from shelftrack.llm.whitening import (characteristic_polynomial, components, exact_sums, identity_error, integer_rows,
                                       largest_roots, whiten)
 
@@ -91,9 +91,9 @@ def test_encoded_rows_decode_to_their_texts(spark, model_file):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(ODD_TEXTS)] + [(None, "no id", 1)],
                                  "doc_id long, text string, ids int")
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    got = {r.doc_id: r for r in decode_ids(encode_texts(docs, model_file), model_file).collect()}
+    got = {r.doc_id: r for r in encode_texts(docs, model_file).collect()}
     for i, text in [*enumerate(ODD_TEXTS), (None, "no id")]:
-        assert got[i].ids == model.encode(text or "") and got[i].text == model.decode(got[i].ids)
+        assert got[i].ids == model.encode(text or "") and got[i].decoded == model.decode(got[i].ids)
     assert encode_texts(docs.limit(0), model_file).count() == 0
 
 
