@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelftrack.functions.keys import iso_utc_text
 from shelftrack.operators import quality as Q
 from shelftrack.operators.profile import payload_key_profile, payload_key_search
-from shelftrack.operators.upsert import PARTITION, is_partitioned_table, with_partition, write_raw_days
+from shelftrack.operators.upsert import PARTITION, is_partitioned_table, read_raw_table, with_partition, write_raw_days
 from shelftrack.plans.marts import (
     dim_products,
     fct_price_snapshots,
@@ -76,7 +76,7 @@ def write_partitioned_raw(spark: SparkSession, raw: DataFrame, path: str) -> Dat
         report_from = with_partition(raw)
     else:
         write_raw_days(raw.select(*RAW_COLUMNS), path)
-        report_from = spark.read.parquet(path)
+        report_from = read_raw_table(spark, path)
     return (report_from.groupBy(PARTITION)
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("product_id").alias("products")))
 

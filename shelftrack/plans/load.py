@@ -23,6 +23,8 @@ from shelftrack.operators.record_typing import (
     typed_with_outcome,
 )
 from shelftrack.operators.upsert import (
+    SOURCE_LINE,
+    read_raw_table,
     reduce_batch,
     remove_stage,
     upsert,
@@ -174,14 +176,14 @@ def run_load(spark: SparkSession, lines: DataFrame, raw_path: str, ledger_path:
     plan.metrics().write.mode("overwrite").parquet(f"{out_dir}/metrics")
     plan.quarantine().write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     stage = f"{out_dir}/stage"
-    days = upsert_into_table(spark, raw_path, plan.batch(), stage)
+    days = upsert_into_table(spark, raw_path, plan.accepted().withColumnRenamed("line_no", SOURCE_LINE), stage)
     plan.ledger_after().write.mode("overwrite").parquet(f"{out_dir}/ledger")
     spark.read.parquet(f"{out_dir}/ledger").write.mode("overwrite").parquet(ledger_path)
     remove_stage(spark, stage)
     metrics = spark.read.parquet(f"{out_dir}/metrics")
     return {"metrics": metrics, "totals": run_totals(metrics), "days": days,
             "quarantine": spark.read.parquet(f"{out_dir}/quarantine"),
-            "ledger": spark.read.parquet(ledger_path), "raw": spark.read.parquet(raw_path)}
+            "ledger": spark.read.parquet(ledger_path), "raw": read_raw_table(spark, raw_path)}
 
 
 def stage_raw_copy(spark: SparkSession, raw: DataFrame, path: str) -> None:
@@ -205,26 +207,26 @@ def run_load_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return result["raw"].select(*RAW_COLUMNS)
 
 
+def _accepted_rows(lines: DataFrame, loaded_at) -> DataFrame:
+    return (load_with_reject_limit(lines).withColumnRenamed("file_name", "_source_file")
+            .withColumn("_loaded_at", _ts(loaded_at)))
+
+
 @job
 def run_upsert_snapshots(spark: SparkSession, data_dir: str,
                          loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    lines = read_table(spark, data_dir, "snapshot_csv_lines")
-    batch = (load_with_reject_limit(lines)
-             .withColumn("_source_file", F.col("file_name"))
-             .withColumn("_loaded_at", _ts(loaded_at)))
+    batch = _accepted_rows(read_table(spark, data_dir, "snapshot_csv_lines"), loaded_at)
     out = scratch_dir(spark, "upsert")
     stage_raw_copy(spark, read_table(spark, data_dir, "raw_products"), f"{out}/raw")
-    upsert_into_table(spark, f"{out}/raw", reduce_batch(batch).select(*RAW_COLUMNS), f"{out}/stage")
+    upsert_into_table(spark, f"{out}/raw", batch.withColumnRenamed("line_no", SOURCE_LINE), f"{out}/stage")
     remove_stage(spark, f"{out}/stage")
-    return spark.read.parquet(f"{out}/raw").select(*RAW_COLUMNS)
+    return read_raw_table(spark, f"{out}/raw").select(*RAW_COLUMNS)
 
 
 def upsert_snapshots(raw: DataFrame, lines: DataFrame, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Lazy upsert of every accepted record of ``lines`` into ``raw``."""
-    batch = (load_with_reject_limit(lines)
-             .withColumn("_source_file", F.col("file_name"))
-             .withColumn("_loaded_at", _ts(loaded_at)))
-    return upsert(raw.select(*RAW_COLUMNS), reduce_batch(batch).select(*RAW_COLUMNS))
+    batch = reduce_batch(_accepted_rows(lines, loaded_at))
+    return upsert(raw.select(*RAW_COLUMNS), batch.select(*RAW_COLUMNS))
 
 
 @job

@@ -19,7 +19,7 @@ from shelftrack.plans.load import run_load
 from shelftrack.plans.marts import build_marts
 from shelftrack.schemas import RAW_COLUMNS
 from shelftrack.session import job, scratch_dir
-from shelftrack.sources.snapshot_csv import lines_from_csv_folder
+from shelftrack.sources.csv_files import read_csv_records
 from shelftrack.tables import read_table
 
 
@@ -27,7 +27,7 @@ def refresh(spark: SparkSession, pages: DataFrame, dropped_lines: DataFrame, raw
             ledger_path: str, out_dir: str) -> dict[str, DataFrame]:
     """Run extract, load and transform against the raw table and ledger at the given paths."""
     extracted = run_crawl_archive(spark, pages, f"{out_dir}/extract")
-    crawled = lines_from_csv_folder(spark, extracted["csv_dir"])
+    crawled = read_csv_records(spark, extracted["csv_dir"])
     crawled = crawled.join(dropped_lines.select("file_name").distinct(), "file_name", "left_anti")
     lines = dropped_lines.select("file_name", "line_no", "line").unionByName(crawled)
     loaded = run_load(spark, lines, raw_path, ledger_path, f"{out_dir}/load")

@@ -15,9 +15,9 @@ from shelftrack.operators.products import first_seen_items, flatten_products
 from shelftrack.operators.record_typing import load_with_reject_limit
 from shelftrack.plans.extract import run_crawl_archive
 from shelftrack.schemas import SNAPSHOT_COLUMNS
+from shelftrack.sources.csv_files import read_csv_records
 from shelftrack.sources.run_files import write_named_text_files
 from shelftrack.sources.search_pages import scan_search_pages
-from shelftrack.sources.snapshot_csv import lines_from_csv_folder, scan_snapshot_csv, split_file_lines
 
 PAGES = ("run_id string, department_slug string, category_slug string, scraped_at timestamp, "
          "page_no int, http_status int, body string")
@@ -93,17 +93,6 @@ def test_a_page_is_exactly_one_json_document(spark):
         "bad_shape", "invalid_json"]
 
 
-def test_line_ends_within_quotes_stay_in_their_cell(spark):
-    titles = ["two\r\nlines", 'a "quoted"\r\n, cell', "plain", 'x\ry\nz"', "long " * 20_000 + "\r\n"]
-    text = io.StringIO()
-    csv.writer(text).writerows([["product_id", "title"], *enumerate(titles)])
-    for value in (text.getvalue(), text.getvalue()[:-2]):
-        files = spark.createDataFrame([("a.csv", value), ("empty.csv", "")], "file_name string, value string")
-        got = scan_snapshot_csv(split_file_lines(files)).orderBy("line_no").collect()
-        assert [(r.file_name, r.line_no, r.title) for r in got] == [
-            ("a.csv", i + 2, t) for i, t in enumerate(titles)]
-
-
 def test_chain_stop_reasons(spark):
     df = spark.createDataFrame(_pages(), PAGES)
     got = {r.run_id: (r.pages_accepted, r.stop_reason, r.stop_page)
@@ -146,7 +135,7 @@ def test_extract_csv_round_trips_through_the_loader(spark, scratch):
     df = spark.createDataFrame(_pages(), PAGES)
     out = run_crawl_archive(spark, df, scratch, max_pages=3)
     snapshots = out["snapshots"].select(*SNAPSHOT_COLUMNS)
-    lines = lines_from_csv_folder(spark, out["csv_dir"])
+    lines = read_csv_records(spark, out["csv_dir"])
     loaded = load_with_reject_limit(lines).select(*SNAPSHOT_COLUMNS)
     assert snapshots.count() == loaded.count() > 0
     assert snapshots.exceptAll(loaded).count() == 0

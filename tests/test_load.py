@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelftrack.operators.record_typing import load_with_reject_limit, rejected_snapshot_rows
+import shelftrack.operators.upsert as upsert_module
+import shelftrack.streaming.ingest as ingest_module
 from shelftrack.operators.upsert import (
+    STORED_SCHEMA,
+    merged_rows,
     read_raw_table,
     reduce_batch,
+    table_files,
+    unused_files,
     upsert,
     upsert_into_table,
     write_raw_days,
@@ -153,10 +161,16 @@ def test_load_job_skips_merged_files_and_retries_failed_ones(spark, scratch):
     assert tables[0] == tables[1] and len(tables[0]) == len(old) + 2
 
 
+def _dropped_file(spark, folder: str, name: str, records: list[dict]):
+    """Write a snapshot file and return it as the stream hands it on."""
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", newline="") as file:
+        file.write("".join(line + "\r\n" for _, _, line in _file(name, records)))
+    return spark.read.format("binaryFile").load(f"{folder}/{name}").select("path", "modificationTime")
+
+
 def test_ingestion_of_a_repeated_batch_changes_nothing(spark, scratch):
-    text = "".join(line + "\r\n" for _, _, line in _file("a.csv", [_record("1"), _record("x"), _record("2", "a\r\nb")]))
-    files = spark.createDataFrame([("a.csv", text, dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc))],
-                                  "file_name string, value string, loaded_at timestamp")
+    files = _dropped_file(spark, f"{scratch}/landing", "a.csv", [_record("1"), _record("x"), _record("2", "a\r\nb")])
     ingest = SnapshotIngest(spark, f"{scratch}/raw", f"{scratch}/state")
     states = []
     for _ in range(3):
@@ -167,6 +181,56 @@ def test_ingestion_of_a_repeated_batch_changes_nothing(spark, scratch):
     assert states[0] == states[1] == states[2]
 
 
+@pytest.mark.parametrize("step", ["_append", "_commit", "remove_stage"])
+def test_ingestion_stopped_at_any_step_loses_nothing(spark, scratch, monkeypatch, step):
+    """Batch 1 stops before it writes, before it commits, or after its ledger; then it comes again."""
+    ingest = SnapshotIngest(spark, f"{scratch}/raw", f"{scratch}/state")
+    other = {"scraped_at": "2026-02-04T04:05:06+00:00"}
+    ingest.load_batch(_dropped_file(spark, scratch, "b.csv", [_record("1"), _record("2"), _record("3", **other)]), 0)
+    before = sorted(map(repr, read_raw_table(spark, f"{scratch}/raw").collect()))
+    # "a.csv" ranks below "b.csv", so only its new product counts.
+    later = _dropped_file(spark, scratch, "a.csv", [_record("2", "older"), _record("4"), _record("3", "older", **other)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest_module if step == "remove_stage" else upsert_module, step, stop)
+        with pytest.raises(RuntimeError):
+            ingest.load_batch(later, 1)
+    if step != "remove_stage":
+        assert sorted(map(repr, read_raw_table(spark, f"{scratch}/raw").collect())) == before
+    ingest.load_batch(later, 1)
+    got = {(r.product_id, r.title, r._source_file) for r in read_raw_table(spark, f"{scratch}/raw").collect()}
+    assert got == {(1, "Phone", "b.csv"), (2, "Phone", "b.csv"), (3, "Phone", "b.csv"), (4, "Phone", "a.csv")}
+    assert read_raw_table(spark, f"{scratch}/raw").count() == 4
+
+
+def test_upsert_rewrites_only_files_that_may_hold_a_key(spark, scratch):
+    t0 = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
+    rows = [{c: None for c in RAW_COLUMNS} | {"product_id": i, "scraped_at": t0 + dt.timedelta(hours=h), "title": "old",
+                                              "_source_file": "old.csv", "_loaded_at": t0}
+            for h in range(4) for i in range(50)]
+    table = f"{scratch}/raw"
+    for h in range(4):  # one file or more per crawl run, as loads leave them
+        part = [tuple(r.values()) for r in rows[50 * h:50 * h + 50]]
+        upsert_into_table(spark, table, spark.createDataFrame(part, RAW_SCHEMA), f"{scratch}/s")
+    before = {r.file for r in table_files(spark, table).collect()}
+    hit = {r.file for r in table_files(spark, table).where("hour(first_at) = 2 and first_id <= 7 and last_id >= 7").collect()}
+    new = spark.createDataFrame([tuple((rows[107] | {"title": "new"}).values())], RAW_SCHEMA)
+    upsert_into_table(spark, table, new, f"{scratch}/s")
+    after = {r.file for r in table_files(spark, table).collect()}
+    assert before - after == hit and len(hit) == 1 and len(before) >= 4
+    assert {r.file for r in unused_files(spark, table).collect()} == hit
+    stored = read_raw_table(spark, table)
+    assert stored.count() == 200 and [r.product_id for r in stored.where("title = 'new'").collect()] == [7]
+
+
+def test_merged_rows_are_shuffled_once(spark, scratch):
+    rows = spark.createDataFrame([], STORED_SCHEMA)
+    plan = merged_rows(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning" in plan
+
+
 def test_manifest_parsing_rejects_broken_files(spark):
     rows = [("good.csv", 1, "# departments"), ("good.csv", 2, " phones , smartphones-1 "),
             ("good.csv", 3, ""), ("good.csv", 4, "tv,televisions-2"),

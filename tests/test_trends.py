@@ -97,7 +97,7 @@ def test_dimension_keeps_products_without_category(raw):
     assert found == missing > 0
 
 
-def test_upsert_finishes_a_broken_swap(spark, raw, scratch, monkeypatch):
+def test_readers_never_see_half_an_upsert(spark, raw, scratch, monkeypatch):
     rows = raw.dropDuplicates(["product_id", "scraped_at"]).select(*RAW_COLUMNS)
     days = [r[0] for r in rows.selectExpr("date(scraped_at) d").distinct().orderBy("d").limit(2).collect()]
     first, second = (rows.where(f"date(scraped_at) = '{d}'") for d in days)
@@ -106,11 +106,12 @@ def test_upsert_finishes_a_broken_swap(spark, raw, scratch, monkeypatch):
 
     def stop(*_):
         raise RuntimeError("stopped")
-    monkeypatch.setattr(upsert_module, "write_raw_days", stop)
+    monkeypatch.setattr(upsert_module, "_commit", stop)
     with pytest.raises(RuntimeError):
-        upsert_into_table(spark, table, second, stage)
+        upsert_into_table(spark, table, first.unionByName(second), stage)
     monkeypatch.undo()
-    upsert_into_table(spark, table, first, stage)
+    assert read_raw_table(spark, table).count() == first.count()
+    upsert_into_table(spark, table, first.unionByName(second), stage)
     assert read_raw_table(spark, table).count() == first.count() + second.count()
 
 
