@@ -1,15 +1,18 @@
 """Profiling archived JSON responses: key inventory and keyword search over all pages.
 
-The traversal is level by level inside one projection per level: each level
-is an array of ``(path, value)`` nodes built from the previous level with
-``transform`` over the variant's object entries or array elements.  The
-number of levels is the deepest nesting of any page (one small aggregate),
-so the plan is fixed before it runs and never loops over actions.
+Spark picks out the pages that hold valid JSON.  Each task then walks its pages with a
+stack, so nesting may be as deep as the parser takes, and sums up what it finds.  Only one
+row per task and path is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrack.sources.search_pages import with_document
@@ -19,102 +22,98 @@ DEFAULT_KEYWORDS = [
     "previous", "total", "total_pages", "total_results", "count", "has_next",
 ]
 
-
-def _entries(v: Column) -> Column:
-    return F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
-
-
-def _elements(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "array<variant>")
-
-
-def document_depth(docs: DataFrame) -> int:
-    """Levels of the deepest document: its most open brackets outside of strings, and the root."""
-    brackets = F.regexp_replace("body", r'"(?:[^"\\]++|\\.)*+"|[^\[\]{}"]++', "")
-    start = F.struct(F.lit(0).alias("open"), F.lit(0).alias("most"))
-
-    def step(state: Column, ch: Column) -> Column:
-        now = state["open"] + F.when(ch.isin("[", "{"), 1).when(ch.isin("]", "}"), -1).otherwise(0)
-        return F.struct(now.alias("open"), F.greatest(state["most"], now).alias("most"))
-
-    nesting = F.aggregate(F.split(brackets, ""), start, step)["most"]
-    return (docs.agg(F.max(nesting).alias("most")).first()["most"] or 0) + 1
-
-
-def _kind(v: Column) -> Column:
-    leaf = F.schema_of_variant(v)
-    return (F.when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit("object"))
-            .when(_elements(v).isNotNull(), F.lit("array"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(leaf == "STRING", F.lit("string"))
-            .when(leaf == "BOOLEAN", F.lit("boolean"))
-            .otherwise(F.lit("number")))
-
-
-def _children(node: Column) -> Column:
-    path, v = node["path"], node["v"]
-    prefix = F.when(path == "", F.lit("")).otherwise(F.concat(path, F.lit(".")))
-    from_obj = F.transform(F.coalesce(_entries(v), F.array()), lambda e: F.struct(
-        F.concat(prefix, e["key"]).alias("path"), e["value"].alias("v")))
-    from_arr = F.transform(F.coalesce(_elements(v), F.array()), lambda e: F.struct(
-        F.concat(path, F.lit("[]")).alias("path"), e.alias("v")))
-    return F.concat(from_obj, from_arr)
+#: Different findings that a task gathers before it hands them on.
+MAX_FINDINGS = 100_000
+
+
+def _kind(value) -> str:
+    if isinstance(value, dict):
+        return "object"
+    if isinstance(value, list):
+        return "array"
+    if value is None:
+        return "null"
+    return "string" if isinstance(value, str) else "boolean" if isinstance(value, bool) else "number"
+
+
+def visited_values(document) -> Iterator[tuple[str, str, int | None]]:
+    """Path and kind of every value, the root included, and the length of arrays."""
+    todo = [("", document)]
+    while todo:
+        path, value = todo.pop()
+        yield path, _kind(value), len(value) if isinstance(value, list) else None
+        if isinstance(value, dict):
+            todo += [(f"{path}.{key}" if path else key, child) for key, child in value.items()]
+        elif isinstance(value, list):
+            todo += [(f"{path}[]", child) for child in value]
+
+
+def visited_keys(document) -> Iterator[tuple[str, str]]:
+    """Path and name of every object key; of a list, only a first element that is an object is entered."""
+    todo = [("root", document)]
+    while todo:
+        path, value = todo.pop()
+        if isinstance(value, dict):
+            for key, child in value.items():
+                yield f"{path}.{key}", key
+                todo.append((f"{path}.{key}", child))
+        elif isinstance(value, list) and value and isinstance(value[0], dict):
+            todo.append((f"{path}[0]", value[0]))
+
+
+def _tally(pages: DataFrame, find: Callable[[object], Iterator[tuple[str, str, int | None]]]) -> DataFrame:
+    """Sum up what ``find`` yields for each page: a pair of texts and a length.
+
+    Returns the pair as ``first`` and ``second``, how often it was found (``n_values``), on how
+    many pages (``n_pages``), and its ``max_length``.
+    """
+    names = ["first", "second", "n_values", "n_pages", "max_length"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, holders, lengths = Counter(), Counter(), {}
+
+        def findings() -> pa.RecordBatch:
+            # A key may hold half a surrogate pair, which no text column takes.
+            rows = [(*(text.encode("utf-8", "replace").decode() for text in pair), n, holders[pair], lengths.get(pair))
+                    for pair, n in values.items()]
+            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32())
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
+
+        for batch in batches:
+            for body in batch.column("body"):
+                here = set()
+                for first, second, length in find(json.loads(body.as_py(), parse_int=float, strict=False)):
+                    pair = first, second
+                    values[pair] += 1
+                    here.add(pair)
+                    if length is not None:
+                        lengths[pair] = max(length, lengths.get(pair, 0))
+                holders.update(here)
+                if len(values) >= MAX_FINDINGS:
+                    yield findings()
+                    values, holders, lengths = Counter(), Counter(), {}
+        if values:
+            yield findings()
+
+    found = with_document(pages).where("doc is not null").select("body").mapInArrow(
+        run, "first string, second string, n_values long, n_pages long, max_length int")
+    return found.groupBy("first", "second").agg(
+        F.sum("n_values").alias("n_values"), F.sum("n_pages").alias("n_pages"), F.max("max_length").alias("max_length"))
 
 
 def payload_key_profile(pages: DataFrame) -> DataFrame:
     """Per ``(path, kind)``: values visited, pages holding one, and the longest array."""
-    docs = with_document(pages).filter(F.col("doc").isNotNull()).select("doc", "body")
-    depth = document_depth(docs)
-    levels = docs.select(F.array(F.struct(F.lit("").alias("path"), F.col("doc").alias("v")))
-                         .alias("l0"))
-    for i in range(1, depth):
-        levels = levels.withColumn(f"l{i}", F.flatten(F.transform(F.col(f"l{i - 1}"), _children)))
-    nodes = F.concat(*[F.col(f"l{i}") for i in range(depth)])
-    facts = F.transform(nodes, lambda n: F.struct(
-        n["path"].alias("path"), _kind(n["v"]).alias("kind"),
-        F.array_size(_elements(n["v"])).alias("length")))
-    rows = levels.select(facts.alias("facts"))
-    per_value = (rows.select(F.explode("facts").alias("f"))
-                 .groupBy("f.path", "f.kind")
-                 .agg(F.count(F.lit(1)).alias("n_values"), F.max("f.length").alias("max_length")))
-    per_page = (rows.select(F.explode(F.array_distinct(F.transform(
-        "facts", lambda f: F.struct(f["path"].alias("path"), f["kind"].alias("kind"))))).alias("f"))
-        .groupBy("f.path", "f.kind").agg(F.count(F.lit(1)).alias("n_pages")))
-    return (per_value.join(per_page, ["path", "kind"])
-            .select("path", "kind", "n_values", "n_pages",
-                    F.when(F.col("kind") == "array", F.col("max_length")).cast("int")
-                    .alias("max_length")))
-
-
-def _search_children(node: Column) -> Column:
-    """Object keys (visited) and, for a list whose first element is an object, that element."""
-    path, v = node["path"], node["v"]
-    from_obj = F.transform(F.coalesce(_entries(v), F.array()), lambda e: F.struct(
-        F.concat(path, F.lit("."), e["key"]).alias("path"), e["key"].alias("key"),
-        e["value"].alias("v")))
-    first = F.get(_elements(v), 0)
-    into_list = F.when(F.try_variant_get(first, "$", "map<string,variant>").isNotNull(), F.array(
-        F.struct(F.concat(path, F.lit("[0]")).alias("path"), F.lit(None).cast("string").alias("key"),
-                 first.alias("v")))).otherwise(F.array())
-    return F.concat(from_obj, into_list)
+    return _tally(pages, visited_values).select(
+        F.col("first").alias("path"), F.col("second").alias("kind"), "n_values", "n_pages", "max_length")
 
 
 def payload_key_search(pages: DataFrame, keywords: list[str] | None = None) -> DataFrame:
-    """Per ``(keyword, path)``: pages whose visited key at ``path`` contains the keyword."""
-    words = keywords or DEFAULT_KEYWORDS
-    docs = with_document(pages).filter(F.col("doc").isNotNull()).select("doc", "body")
-    depth = document_depth(docs)
-    levels = docs.select(F.array(F.struct(F.lit("root").alias("path"),
-                                          F.lit(None).cast("string").alias("key"),
-                                          F.col("doc").alias("v"))).alias("l0"))
-    for i in range(1, depth + 1):
-        levels = levels.withColumn(f"l{i}", F.flatten(F.transform(F.col(f"l{i - 1}"),
-                                                                  _search_children)))
-    visited = F.filter(F.concat(*[F.col(f"l{i}") for i in range(1, depth + 1)]),
-                       lambda n: n["key"].isNotNull())
-    lowered = F.array(*[F.lit(w) for w in words])
-    hits = F.flatten(F.transform(visited, lambda n: F.transform(
-        F.filter(lowered, lambda w: F.lower(n["key"]).contains(F.lower(w))),
-        lambda w: F.struct(w.alias("keyword"), n["path"].alias("path")))))
-    return (levels.select(F.explode(F.array_distinct(hits)).alias("h"))
-            .groupBy("h.keyword", "h.path").agg(F.count(F.lit(1)).alias("n_pages")))
+    """Per ``(keyword, path)``: pages whose visited key at ``path`` contains the keyword, ignoring case."""
+    words = [(word, word.lower()) for word in keywords or DEFAULT_KEYWORDS]
+
+    def hits(document) -> Iterator[tuple[str, str, None]]:
+        for path, key in visited_keys(document):
+            lowered = key.lower()
+            yield from ((word, path, None) for word, lower in words if lower in lowered)
+
+    return _tally(pages, hits).select(F.col("first").alias("keyword"), F.col("second").alias("path"), "n_pages")

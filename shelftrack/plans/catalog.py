@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrack.functions.keys import iso_utc_text
@@ -38,19 +38,19 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def export_table_csv(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as CSV with a header into ``folder``; returns its row count, read back.
+    """Write ``df`` as CSV with a header into ``folder``; returns its row count, taken while writing.
 
     Timestamps are written as ISO-8601 UTC text; quotes are doubled and
     multi-line values stay quoted, so the folder reads back losslessly.
     """
     cells = [iso_utc_text(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp"
              else F.col(f.name) for f in df.schema.fields]
-    (df.select(*cells).write.mode("overwrite")
+    written = Observation()
+    (df.select(*cells).observe(written, F.count(F.lit(1)).alias("row_count")).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(folder))
-    back = read_exported_csv(spark, folder)
-    return back.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return spark.createDataFrame([(written.get["row_count"],)], "row_count bigint")
 
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:

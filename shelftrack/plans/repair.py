@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelftrack.operators.upsert import KEYS
 from shelftrack.plans.marts import DEFAULT_CUTOFF, FACTS, dim_products, price_intelligence, split_at_cutoff, stg_products
 from shelftrack.session import job, scratch_dir
-from shelftrack.tables import read_table
+from shelftrack.tables import path_exists, read_table
 
 
 def repaired_fact(raw: DataFrame, prior: DataFrame, name: str) -> DataFrame:
@@ -29,16 +29,22 @@ def repaired_fact(raw: DataFrame, prior: DataFrame, name: str) -> DataFrame:
 def repair_marts(spark: SparkSession, raw: DataFrame, mart_dir: str, stage_dir: str) -> dict[str, DataFrame]:
     """Repair the price, stock and review facts in ``mart_dir`` and rebuild the price mart from them.
 
-    The repaired facts, with what happened to each row, are written to ``stage_dir`` first, and
-    then replace the tables.  All rows come from ``raw``, so a run that was broken off can be
-    repeated, and a second run changes nothing.
+    All repaired facts, with what happened to each row, are complete in ``stage_dir`` before
+    the first one replaces its table.  A run with the same folders after one that was broken
+    off first finishes that replacement, and a second run changes nothing.
     """
-    repaired = {}
+    def replace(name: str) -> None:
+        spark.read.parquet(f"{stage_dir}/{name}").drop("repair").write.mode("overwrite").parquet(f"{mart_dir}/{name}")
+
+    for name in FACTS:  # Spark marks a complete table with a file of this name
+        if path_exists(spark, f"{stage_dir}/{name}/_SUCCESS") and not path_exists(spark, f"{mart_dir}/{name}/_SUCCESS"):
+            replace(name)
     for name in FACTS:
         repaired_fact(raw, spark.read.parquet(f"{mart_dir}/{name}"), name).write.mode("overwrite").parquet(
             f"{stage_dir}/{name}")
-        repaired[name] = spark.read.parquet(f"{stage_dir}/{name}")
-        repaired[name].drop("repair").write.mode("overwrite").parquet(f"{mart_dir}/{name}")
+    for name in FACTS:
+        replace(name)
+    repaired = {name: spark.read.parquet(f"{stage_dir}/{name}") for name in FACTS}
     dim_products(raw).write.mode("overwrite").parquet(f"{mart_dir}/dim_products")
     price_intelligence(repaired["fct_price_snapshots"], spark.read.parquet(f"{mart_dir}/dim_products")).write.mode(
         "overwrite").parquet(f"{mart_dir}/price_intelli")

@@ -1,13 +1,14 @@
 """Streaming extract: archived pages arrive in any order; runs are flattened once settled.
 
-Each micro-batch appends its page rows to a bronze folder (keyed by batch
-id, so a replay rewrites the same files).  A run is settled when its page
-chain reaches a stop that no later page can change: an ok page that ends the
-chain (no cursor, repeated cursor or page cap) or a bad page, with every
-earlier page present.  Settled runs are flattened and deduplicated with the
-batch extract and emitted exactly once; runs stopped by a missing page wait,
-because the page may still arrive, and are emitted by :meth:`flush` once the
-input is complete.
+Each micro-batch stores its pages by day (keyed by batch, so a replay rewrites the same
+files) and judges the runs that they belong to anew, from all pages of these runs.  A run is
+settled when its page chain reaches a stop with every earlier page present; then it is
+flattened and deduplicated with the batch extract.  Runs stopped by a missing page wait,
+because the page may still arrive, until :meth:`PageFlattenStream.flush` says that the input
+is complete.
+
+Only the last judgement of a run counts.  So if a page comes again with other contents,
+which makes it a bad page, the rows that it had given before are withdrawn.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftrack.functions.keys import utc_date
 from shelftrack.operators.page_chain import MISSING_PAGE, page_outline, run_chain
 from shelftrack.plans.extract import snapshot_rows
 from shelftrack.schemas import SNAPSHOT_COLUMNS
@@ -26,41 +28,40 @@ class PageFlattenStream:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.bronze = f"{self.state_dir}/bronze"
-        self.emitted = f"{self.state_dir}/emitted_runs"
+        self.stored_pages = f"{self.state_dir}/pages"
+        self.judged_runs = f"{self.state_dir}/runs"
         self.output = f"{self.state_dir}/snapshots"
         self.checkpoint = f"{self.state_dir}/checkpoint"
 
-    def _pending_pages(self, tag: str) -> DataFrame:
-        """Pages of runs that no other batch has emitted; a repeated batch emits its own again."""
-        pages = self.spark.read.parquet(self.bronze).select(*PAGE_COLUMNS)
-        if path_exists(self.spark, self.emitted):
-            done = (self.spark.read.parquet(self.emitted)
-                    .filter(F.col("emit").cast("string") != tag).select("run_id"))
-            pages = pages.join(done, "run_id", "left_anti")
-        return pages
-
-    def _emit(self, pages: DataFrame, runs: DataFrame, tag: str) -> None:
-        rows = snapshot_rows(pages, runs.withColumn("output_file", F.lit(None).cast("string")))
-        rows.select("run_id", *SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.output}/emit={tag}")
-        runs.select("run_id").write.mode("overwrite").parquet(f"{self.emitted}/emit={tag}")
+    def _last_judgements(self) -> DataFrame:
+        """Per run: the ``step`` that judged it last, and whether it was settled then."""
+        return self.spark.read.parquet(self.judged_runs).groupBy("run_id").agg(
+            F.max("step").alias("step"), F.max_by("settled", "step").alias("settled"))
 
-    def settle(self, tag: str, final: bool = False) -> None:
-        """Emit every pending run whose chain is settled (all pending runs when ``final``)."""
-        pages = self._pending_pages(tag)
-        runs = run_chain(page_outline(pages))
-        if not final:
-            runs = runs.filter(F.col("stop_reason") != MISSING_PAGE)
-        runs.write.mode("overwrite").parquet(f"{self.state_dir}/settling/emit={tag}")
-        runs = self.spark.read.parquet(f"{self.state_dir}/settling/emit={tag}")
-        settled = pages.join(runs.select("run_id"), "run_id", "left_semi")
-        self._emit(settled, runs, tag)
+    def _judge(self, pages: DataFrame, step: int, complete: bool = False) -> None:
+        """Judge the runs of ``pages``, which must be all pages of them, and flatten the settled ones."""
+        judged = run_chain(page_outline(pages)).withColumn(
+            "settled", F.lit(complete) | (F.col("stop_reason") != MISSING_PAGE))
+        stored = f"{self.judged_runs}/step={step}"
+        settling = f"{self.state_dir}/settling/step={step}"
+        judged.write.mode("overwrite").parquet(settling)
+        runs = self.spark.read.parquet(settling)
+        settled = runs.where("settled").withColumn("output_file", F.lit(None).cast("string"))
+        rows = snapshot_rows(pages.join(settled.select("run_id"), "run_id", "left_semi"), settled)
+        rows.select("run_id", *SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(f"{self.output}/step={step}")
+        runs.select("run_id", "settled").write.mode("overwrite").parquet(stored)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*PAGE_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.bronze}/batch_id={batch_id}")
-        self.settle(str(batch_id))
+        stored = f"{self.stored_pages}/batch={batch_id}"
+        (batch.select(*PAGE_COLUMNS, utc_date(F.col("scraped_at")).alias("day"))
+         .write.mode("overwrite").partitionBy("day").parquet(stored))
+        if not batch.head(1):
+            return
+        # All pages of a run carry its start time, so they lie in one day.
+        mine = self.spark.read.parquet(stored).select("day", "run_id").distinct()
+        days = [r.day for r in mine.select("day").distinct().collect()]
+        pages = self.spark.read.parquet(self.stored_pages).where(F.col("day").isin(days))
+        self._judge(pages.join(mine.select("run_id"), "run_id", "left_semi").select(*PAGE_COLUMNS), 2 * batch_id)
 
     def run(self, landing_dir: str, schema, max_files_per_trigger: int = 1) -> None:
         """Take every page file now in ``landing_dir`` and stop (resumable)."""
@@ -71,8 +72,16 @@ class PageFlattenStream:
          .trigger(availableNow=True).start().awaitTermination())
 
     def flush(self) -> None:
-        """The input is complete: emit the runs still waiting for a missing page."""
-        self.settle("final", final=True)
+        """The input is complete: flatten the runs still waiting for a missing page."""
+        if not path_exists(self.spark, self.judged_runs):
+            return
+        waiting = self._last_judgements().where("not settled").select("run_id")
+        last = self.spark.read.parquet(self.judged_runs).agg(F.max("step")).first()[0]
+        if waiting.head(1):  # steps of batches are even
+            pages = self.spark.read.parquet(self.stored_pages).select(*PAGE_COLUMNS)
+            self._judge(pages.join(waiting, "run_id", "left_semi"), last + 1 + last % 2, complete=True)
 
     def snapshots(self) -> DataFrame:
-        return self.spark.read.parquet(self.output).select("run_id", *SNAPSHOT_COLUMNS)
+        rows = self.spark.read.parquet(self.output)
+        last = self._last_judgements().where("settled").drop("settled")
+        return rows.join(last, ["run_id", "step"], "left_semi").select("run_id", *SNAPSHOT_COLUMNS)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import shutil
 
 from shelftrack.plans import market, repair, trends
 from shelftrack.plans.marts import FACTS, stg_products
@@ -55,6 +56,18 @@ def test_repair_adds_late_rows_and_changes_nothing_twice(spark, scratch):
     assert {(r.product_id, r.scraped_at.day) for r in mart} == set(prices) and len(mart) == len(prices)
 
 
+def test_repair_goes_on_after_a_broken_replacement(spark, scratch):
+    """The price fact was being overwritten when the run stopped, so nothing is left of it."""
+    raw = raw_rows(spark, {"product_id": 1, "scraped_at": at(2)}, {"product_id": 2, "scraped_at": at(1), "_loaded_at": at(9)})
+    for name, fact in FACTS.items():
+        fact(stg_products(raw.where("product_id = 1"))).write.parquet(f"{scratch}/marts/{name}")
+    repair.repair_marts(spark, raw, f"{scratch}/marts", f"{scratch}/stage")
+    shutil.rmtree(f"{scratch}/marts/fct_price_snapshots")
+    again = repair.repair_marts(spark, raw, f"{scratch}/marts", f"{scratch}/stage")
+    assert {(r.product_id, r.repair) for r in again["fct_price_snapshots"].collect()} == {(1, "kept"), (2, "kept")}
+    assert spark.read.parquet(f"{scratch}/marts/fct_price_snapshots").count() == 2
+
+
 def test_alerts_do_not_depend_on_order_or_repeats(spark, scratch):
     raw = raw_rows(spark, {"product_id": 1, "scraped_at": at(1), "price_min": 8.0},
                    {"product_id": 1, "scraped_at": at(2), "price_min": 10.0},

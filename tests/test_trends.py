@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shelftrack.operators import upsert as upsert_module
 from shelftrack.operators.profile import payload_key_profile, payload_key_search
 from shelftrack.operators.upsert import read_raw_table, upsert_into_table
@@ -90,6 +92,19 @@ def test_profile_reaches_what_one_page_has_as_text(spark):
     assert ("page", "root.a.b.page") in {(r.keyword, r.path) for r in payload_key_search(pages).collect()}
 
 
+def test_profile_counts_values_and_pages_at_any_depth(spark):
+    deep = '{"next":' * 500 + "[true, null, [1.5, 2]]" + "}" * 500
+    pages = spark.createDataFrame([(deep,), (deep,), ('{"a": [], "A": [{"Page": "x"}, 1]}',), ("{",), (None,)], "body string")
+    got = {(r.path, r.kind): (r.n_values, r.n_pages, r.max_length) for r in payload_key_profile(pages).collect()}
+    path = ".".join(["next"] * 500)
+    assert got[path, "array"] == (2, 2, 3) and got[f"{path}[][]", "number"] == (4, 2, None)
+    assert {k: v for k, v in got.items() if "next" not in k[0]} == {
+        ("", "object"): (3, 3, None), ("a", "array"): (1, 1, 0), ("A", "array"): (1, 1, 2), ("A[]", "object"): (1, 1, None),
+        ("A[].Page", "string"): (1, 1, None), ("A[]", "number"): (1, 1, None)}
+    found = payload_key_search(pages, ["page", "PREVIOUS"]).collect()
+    assert [(r.keyword, r.path, r.n_pages) for r in found] == [("page", "root.A[0].Page", 1)]
+
+
 def test_dimension_keeps_products_without_category(raw):
     keys = ["product_id", "category_slug"]
     missing = raw.where("category_slug is null").select("product_id").distinct().count()
@@ -133,3 +148,20 @@ def test_repeated_page_batches_change_nothing(spark, data_root, scratch):
     flushed = stream.snapshots().count()
     stream.flush()
     assert stream.snapshots().count() == flushed >= once
+
+
+def test_a_differing_copy_of_a_page_withdraws_its_run(spark, data_root, scratch):
+    pages = spark.read.parquet(f"{data_root}/sf0.001/search_pages.parquet")
+    stream = PageFlattenStream(spark, scratch)
+    stream.process_batch(pages, 0)
+    run = stream.snapshots().first().run_id
+    others = stream.snapshots().where(F.col("run_id") != run).count()
+    stream.process_batch(pages.where((F.col("run_id") == run) & (F.col("page_no") == 1)).limit(1).withColumn(
+        "body", F.lit("{}")), 1)
+    assert stream.snapshots().where(F.col("run_id") == run).count() == 0
+    assert stream.snapshots().count() == others > 0
+
+
+def test_export_counts_the_rows_that_it_writes(spark, raw, scratch):
+    assert catalog.export_table_csv(spark, raw, f"{scratch}/csv").first().row_count == raw.count()
+    assert catalog.export_table_csv(spark, raw.limit(0), f"{scratch}/none").first().row_count == 0
