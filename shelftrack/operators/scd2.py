@@ -11,17 +11,15 @@
    earliest ``ts`` as ``valid_from``);
 5. ``valid_to`` is the next version's ``valid_from``.
 
-A single entity may hold a large share of all rows, so the row-level windows
-never run over a whole entity: they are keyed by ``(entity, time bucket)``.
-Only one row per bucket (its last attributes and its flag count) crosses
-bucket boundaries, through small windows over the per-bucket table; the
-running version number is the bucket's offset plus the in-bucket sum.  The
-collapse is an ordinary grouped aggregate, which combines map-side.
+A single entity may hold a large share of all rows, so observations are shuffled once, by
+entity and time bucket, and each bucket is cut into stretches of equal attributes.  Only
+stretches, which are few, cross bucket boundaries: the windows over a whole entity join up
+those that go on in the next bucket and number the versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_DAYS = 28
@@ -44,46 +42,57 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, same).drop(*[f"_key_{k}" for k in keys])
 
 
-def change_flags(obs: DataFrame, keys: list[str], ts: str, tracked: list[str],
-                 bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
-    """Add ``change_flag`` (1 when a version starts) and ``version_number`` to each observation.
+def _differs(columns: list[str], before: Window) -> Column:
+    """Whether a row differs from the one before it in any of ``columns``; the first row does."""
+    now = F.struct(*columns)
+    return ~now.eqNullSafe(F.lag(now).over(before))
 
-    ``obs`` must hold one row per ``keys + ts``.
-    """
+
+def _in_buckets(obs: DataFrame, keys: list[str], ts: str, columns: list[str], tracked: list[str],
+                dedup_order: list[str] | None, bucket_days: int) -> DataFrame:
+    """The distinct observations with their time ``_bucket`` and the number of their ``_stretch`` in it."""
     bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_days * _DAY_MICROS))
-    attrs = F.struct(*[F.col(c) for c in tracked])
-    rows = obs.withColumn("_bucket", bucket).withColumn("_attrs", attrs)
+    order = list(dedup_order or [])
+    rows = obs.select(*keys, ts, *columns, *order, bucket.alias("_bucket")).repartition(*keys, "_bucket")
+    if order:
+        rows = latest_per_key(rows, [*keys, ts, "_bucket"], order)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(ts)
-    rows = (rows.withColumn("_prev", F.lag("_attrs").over(in_bucket))
-            .withColumn("_rn", F.row_number().over(in_bucket)))
-
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    last = (rows.groupBy(*keys, "_bucket")
-            .agg(F.max_by("_attrs", F.col(ts)).alias("_last"))
-            .withColumn("_before", F.lag("_last").over(by_bucket))
-            .select(*keys, "_bucket", "_before"))
-    prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
-    flag = F.when(prev.isNull() | ~prev.eqNullSafe(F.col("_attrs")), F.lit(1)).otherwise(F.lit(0))
-    flagged = join_with_nulls(rows, last, [*keys, "_bucket"]).withColumn("change_flag", flag)
-
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (flagged.groupBy(*keys, "_bucket").agg(F.sum("change_flag").alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-               .select(*keys, "_bucket", "_offset"))
-    return (join_with_nulls(flagged, offsets, [*keys, "_bucket"])
-            .withColumn("version_number",
-                        (F.col("_offset") + F.sum("change_flag").over(running)).cast("int"))
-            .drop("_bucket", "_attrs", "_prev", "_rn", "_before", "_offset"))
-
-
-def collapse_versions(flagged: DataFrame, keys: list[str], ts: str, tracked: list[str],
-                      carried: list[str]) -> DataFrame:
-    """One row per ``(keys, version_number)``: tracked values, ``min`` of carried, ``valid_from``."""
-    aggs = [F.min(ts).alias("valid_from")]
-    aggs += [F.min(c).alias(c) for c in carried]
-    aggs += [F.first(c).alias(c) for c in tracked]
-    return flagged.groupBy(*keys, "version_number").agg(*aggs)
+    return (rows.withColumn("_changed", _differs(tracked, in_bucket).cast("int"))
+            .withColumn("_stretch", F.sum("_changed").over(in_bucket)))
+
+
+def _stretches(rows: DataFrame, keys: list[str], ts: str, tracked: list[str], carried: list[str]) -> DataFrame:
+    """One row per stretch: its attributes, first and last ``ts``, and the version it belongs to.
+
+    ``change_flag`` is 0 if the stretch goes on with the attributes of the one before it.
+    """
+    by_key = Window.partitionBy(*keys).orderBy("valid_from")
+    return (rows.groupBy(*keys, "_bucket", "_stretch")
+            .agg(F.min(ts).alias("valid_from"), F.max(ts).alias("last_seen"),
+                 *[F.min(c).alias(c) for c in carried], *[F.first(c).alias(c) for c in tracked])
+            .withColumn("change_flag", _differs(tracked, by_key).cast("int"))
+            .withColumn("version_number", F.sum("change_flag").over(by_key).cast("int")))
+
+
+def attribute_stretches(obs: DataFrame, keys: list[str], ts: str, tracked: list[str],
+                        bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+    """Stretches of equal ``tracked`` values in each entity's history, cut at bucket ends.
+
+    ``obs`` must hold one row per ``keys + ts``.  See :func:`_stretches` for the columns.
+    """
+    return _stretches(_in_buckets(obs, keys, ts, tracked, tracked, None, bucket_days), keys, ts, tracked, [])
+
+
+def change_flags(obs: DataFrame, keys: list[str], ts: str, tracked: list[str],
+                 dedup_order: list[str] | None = ("_loaded_at", "_source_file"),
+                 bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+    """The distinct observations with ``change_flag`` (1 when a version starts) and ``version_number``."""
+    rows = _in_buckets(obs, keys, ts, tracked, tracked, dedup_order, bucket_days)
+    stretches = _stretches(rows, keys, ts, tracked, []).select(
+        *keys, "_bucket", "_stretch", "valid_from", "change_flag", "version_number")
+    starts = F.when(F.col(ts) == F.col("valid_from"), F.col("change_flag")).otherwise(F.lit(0))
+    return join_with_nulls(rows, stretches, [*keys, "_bucket", "_stretch"]).select(
+        *keys, ts, *tracked, starts.alias("change_flag"), "version_number")
 
 
 def with_validity(versions: DataFrame, keys: list[str]) -> DataFrame:
@@ -93,19 +102,12 @@ def with_validity(versions: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("is_current", F.col("valid_to").isNull()))
 
 
-def observations(obs: DataFrame, keys: list[str], ts: str, columns: list[str],
-                 dedup_order: list[str] | None = ("_loaded_at", "_source_file")) -> DataFrame:
-    """The distinct observations: one row per ``keys + ts``, latest load first."""
-    if not dedup_order:
-        return obs.select(*keys, ts, *columns)
-    return latest_per_key(obs.select(*keys, ts, *columns, *dedup_order), [*keys, ts],
-                          list(dedup_order))
-
-
 def scd2(obs: DataFrame, keys: list[str], ts: str, tracked: list[str], carried: list[str],
          dedup_order: list[str] | None = ("_loaded_at", "_source_file"),
          bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Versions of each entity with ``version_number``, ``valid_from``, ``valid_to``, ``is_current``."""
-    distinct = observations(obs, keys, ts, [*tracked, *carried], dedup_order)
-    flagged = change_flags(distinct, keys, ts, tracked, bucket_days)
-    return with_validity(collapse_versions(flagged, keys, ts, tracked, carried), keys)
+    rows = _in_buckets(obs, keys, ts, [*tracked, *carried], tracked, dedup_order, bucket_days)
+    versions = _stretches(rows, keys, ts, tracked, carried).groupBy(*keys, "version_number").agg(
+        F.min("valid_from").alias("valid_from"), *[F.min(c).alias(c) for c in carried],
+        *[F.first(c).alias(c) for c in tracked])
+    return with_validity(versions, keys)

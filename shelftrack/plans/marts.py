@@ -19,7 +19,7 @@ from shelftrack.functions.keys import (
 from shelftrack.functions.prices import cents_to_dollars
 from shelftrack.operators.asof import as_of_join
 from shelftrack.operators.incremental import hours_between, incremental_gaps, incremental_rows
-from shelftrack.operators.scd2 import change_flags, collapse_versions, observations, with_validity
+from shelftrack.operators.scd2 import change_flags, scd2
 from shelftrack.schemas import (
     DIM_COLUMNS,
     MONEY_TYPE,
@@ -54,25 +54,13 @@ def stg_products(raw: DataFrame) -> DataFrame:
 
 # Product dimension ---------------------------------------------------------------------
 
-def product_observations(raw: DataFrame, keys: list[str] = ("product_id",)) -> DataFrame:
-    """One row per ``keys + scraped_at``: the latest load, then the greatest file name."""
-    keys = list(keys)
-    tracked = [c for c in TRACKED_ATTRIBUTES if c not in keys]
-    return observations(raw, keys, "scraped_at", [*tracked, *CARRIED])
-
-
 def product_change_flags(raw: DataFrame, keys: list[str] = ("product_id",)) -> DataFrame:
-    keys = list(keys)
-    tracked = [c for c in TRACKED_ATTRIBUTES if c not in keys]
-    return change_flags(product_observations(raw, keys), keys, "scraped_at", tracked)
+    return change_flags(raw, list(keys), "scraped_at", [c for c in TRACKED_ATTRIBUTES if c not in keys])
 
 
 def product_versions(raw: DataFrame, keys: list[str] = ("product_id",)) -> DataFrame:
     """One row per product version with its validity interval."""
-    keys = list(keys)
-    tracked = [c for c in TRACKED_ATTRIBUTES if c not in keys]
-    flagged = product_change_flags(raw, keys)
-    return with_validity(collapse_versions(flagged, keys, "scraped_at", tracked, CARRIED), keys)
+    return scd2(raw, list(keys), "scraped_at", [c for c in TRACKED_ATTRIBUTES if c not in keys], CARRIED)
 
 
 def dim_products(raw: DataFrame, keys: list[str] = ("product_id",)) -> DataFrame:

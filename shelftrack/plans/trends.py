@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelftrack.functions.keys import utc_date
+from shelftrack.operators.scd2 import attribute_stretches
 from shelftrack.schemas import MONEY_TYPE
 from shelftrack.session import job
 from shelftrack.tables import read_table
@@ -29,10 +30,11 @@ def price_change_events(raw: DataFrame) -> DataFrame:
     seen = last_loaded(raw, ["product_id", "scraped_at"],
                        [F.col("_loaded_at"), F.col("_source_file"), lowest_first("price_min")], "price_min")
     prices = seen.where("price_min is not null").withColumn("new_price", F.col("price_min").cast(MONEY_TYPE))
-    before = Window.partitionBy("product_id").orderBy("scraped_at")
-    changed = (prices.withColumn("old_price", F.lag("new_price").over(before))
-               .withColumn("previous_scraped_at", F.lag("scraped_at").over(before))
-               .where("old_price != new_price"))
+    before = Window.partitionBy("product_id").orderBy("valid_from")
+    changed = (attribute_stretches(prices, ["product_id"], "scraped_at", ["new_price"])
+               .withColumn("old_price", F.lag("new_price").over(before))
+               .withColumn("previous_scraped_at", F.lag("last_seen").over(before))
+               .where("old_price != new_price").withColumnRenamed("valid_from", "scraped_at"))
     old, new = F.col("old_price").cast("double"), F.col("new_price").cast("double")
     return changed.select("product_id", "scraped_at", "previous_scraped_at", "old_price", "new_price",
                           F.when(old != 0, (new - old) / old * 100).alias("change_pct"))
@@ -43,13 +45,12 @@ def stock_outage_intervals(raw: DataFrame) -> DataFrame:
     seen = last_loaded(raw, ["product_id", "scraped_at"],
                        [F.col("_loaded_at"), F.col("_source_file"), F.coalesce(F.col("in_stock").cast("int"), F.lit(-1))],
                        "in_stock").where("in_stock is not null")
-    in_order = Window.partitionBy("product_id").orderBy("scraped_at")
-    turns = (seen.withColumn("before", F.lag("in_stock").over(in_order))
-             .where("before is null and not in_stock or before != in_stock")
-             .withColumn("back_at", F.lead("scraped_at").over(in_order)))
-    length = (F.unix_micros("back_at") - F.unix_micros("scraped_at")) / 3.6e9
+    in_order = Window.partitionBy("product_id").orderBy("valid_from")
+    turns = (attribute_stretches(seen, ["product_id"], "scraped_at", ["in_stock"]).where("change_flag = 1")
+             .withColumn("back_at", F.lead("valid_from").over(in_order)))
+    length = (F.unix_micros("back_at") - F.unix_micros("valid_from")) / 3.6e9
     return turns.where("not in_stock").select(
-        "product_id", F.col("scraped_at").alias("out_since"), "back_at", length.alias("length_hours"))
+        "product_id", F.col("valid_from").alias("out_since"), "back_at", length.alias("length_hours"))
 
 
 def category_price_index(raw: DataFrame) -> DataFrame:

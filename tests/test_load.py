@@ -205,6 +205,16 @@ def test_ingestion_stopped_at_any_step_loses_nothing(spark, scratch, monkeypatch
     assert read_raw_table(spark, f"{scratch}/raw").count() == 4
 
 
+def test_stream_takes_each_new_file_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    for name, record in (("b.csv", _record("1", "b")), ("a.csv", _record("1", "a")), ("c.csv", _record("2", "c"))):
+        _dropped_file(spark, landing, name, [record])
+        SnapshotIngest(spark, f"{scratch}/raw", f"{scratch}/state").run(landing)
+    assert {(r.product_id, r.title) for r in read_raw_table(spark, f"{scratch}/raw").collect()} == {(1, "b"), (2, "c")}
+    ledger = SnapshotIngest(spark, f"{scratch}/raw", f"{scratch}/state").ledger().collect()
+    assert sorted((r.file_name, r.batch_id) for r in ledger) == [("a.csv", 1), ("b.csv", 0), ("c.csv", 2)]
+
+
 def test_upsert_rewrites_only_files_that_may_hold_a_key(spark, scratch):
     t0 = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
     rows = [{c: None for c in RAW_COLUMNS} | {"product_id": i, "scraped_at": t0 + dt.timedelta(hours=h), "title": "old",

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from shelftrack.operators.asof import as_of_join
-from shelftrack.operators.scd2 import scd2
+from shelftrack.operators.scd2 import change_flags, scd2
 
 BASE = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 SCHEMA = ("product_id bigint, scraped_at timestamp, title string, brand string, "
@@ -72,6 +72,27 @@ def test_scd2_matches_brute_force_across_buckets(spark):
         assert got == want, bucket_days
 
 
+def test_flags_and_numbers_agree_with_the_versions(spark):
+    rows = _observations(2)
+    want = _brute_scd2(rows)
+    starts = {(pid, start): number for pid, number, start, *_ in want}
+    df = spark.createDataFrame(rows, SCHEMA)
+    for bucket_days in (1, 28):
+        got = change_flags(df, ["product_id"], "scraped_at", ["title", "brand"], bucket_days=bucket_days).collect()
+        got = {(r.product_id, r.scraped_at.replace(tzinfo=dt.timezone.utc)): (r.change_flag, r.version_number) for r in got}
+        assert set(got) == {(r[0], r[1]) for r in rows}
+        assert {k: n for k, (flag, n) in got.items() if flag} == starts
+        for (pid, at), (_, number) in got.items():
+            assert number == max(n for (p, start), n in starts.items() if p == pid and start <= at)
+
+
+def test_history_shuffles_observations_once(spark):
+    df = spark.createDataFrame([], SCHEMA)
+    plan = scd2(df, ["product_id"], "scraped_at", ["title"], ["tsin"])._jdf.queryExecution().executedPlan().toString()
+    # The second exchange brings together each entity's stretches.
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def test_as_of_join_matches_brute_force(spark):
     rng = random.Random(3)
     versions, facts = [], []
