@@ -33,10 +33,12 @@ from shelftrack.schemas import (
     TRACKED_ATTRIBUTES,
 )
 from shelftrack.session import job, scratch_dir
-from shelftrack.tables import path_exists, read_table
+from shelftrack.tables import matching_paths, path_exists, read_table
 
 DEFAULT_CUTOFF = "2026-09-01 00:00:00"
 CARRIED = ["tsin", "offer_id"]
+#: Begins the names of fact files; the largest time in the file follows.
+MARK = "until_"
 
 
 def stg_products(raw: DataFrame) -> DataFrame:
@@ -158,18 +160,33 @@ FACTS = {
 }
 
 
+def latest_in_fact(spark: SparkSession, path: str) -> int | None:
+    """The fact's largest ``scraped_at`` in microseconds, as the names of its files tell it.
+
+    Only a fact that something else has written is read.
+    """
+    marks = [int(found.rsplit(f"/{MARK}", 1)[1].split("-")[0]) for found in matching_paths(spark, f"{path}/{MARK}*")]
+    if marks or not path_exists(spark, path):
+        return max(marks, default=None)
+    return spark.read.parquet(path).agg(F.max(F.unix_micros("scraped_at"))).first()[0]
+
+
 def append_fact(spark: SparkSession, stg: DataFrame, name: str, path: str) -> None:
     """Append one fact's new rows; the first build (or an empty target) takes everything.
 
-    The target's maximum is collected as a literal so the filter reaches the
-    source scan.
+    New files carry the largest ``scraped_at`` among their rows in their names, so rows and
+    mark are committed together and the next append reads nothing of the fact.  The mark is
+    a literal, so the filter reaches the source scan.
     """
     rows = FACTS[name](stg)
-    if path_exists(spark, path):
-        mark = spark.read.parquet(path).agg(F.max("scraped_at")).first()[0]
-        if mark is not None:
-            rows = rows.filter(F.col("scraped_at") > F.lit(mark))
-    rows.write.mode("append").parquet(path)
+    before = latest_in_fact(spark, path)
+    if before is not None:
+        rows = rows.filter(F.col("scraped_at") > F.timestamp_micros(F.lit(before)))
+    latest = rows.agg(F.max(F.unix_micros("scraped_at"))).first()[0]
+    if latest is not None:
+        rows.write.mode("append").option("mapreduce.output.basename", f"{MARK}{latest}").parquet(path)
+    elif not path_exists(spark, path):
+        rows.write.parquet(path)
 
 
 def build_marts(spark: SparkSession, raw: DataFrame, out_dir: str,

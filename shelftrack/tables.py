@@ -27,3 +27,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system that it names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match the glob ``pattern``, in the file system that it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().toString() for s in fs.globStatus(hpath) or []]
