@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -34,7 +35,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 #: Elements whose content is no text.
 SKIPPED_TAGS = frozenset("script style template noscript textarea iframe svg title select object".split())
 #: Elements that hold something other than the page's main text.
-BOILERPLATE_TAGS = frozenset("nav aside footer form menu dialog button head".split())
+BOILERPLATE_TAGS = frozenset("nav aside footer menu dialog button head".split())
 MAIN_TAGS = frozenset(("article", "main"))
 #: Words in a class, id or role that say the same.
 BOILERPLATE_NAMES = frozenset("""
@@ -43,7 +44,9 @@ cookie cookies disqus footer masthead menu modal nav navbar navigation newslette
 promo promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget
 """.split())
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A comment, declaration or tag.  Each takes one pass, also if it is never closed.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?([a-zA-Z][^\s/>]*+)
+                       ((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*[\"'][^\"']*display\s*:\s*none)", re.I)
 WORD_SPLIT = re.compile(r"[\W_]+")
@@ -51,9 +54,12 @@ WORD_SPLIT = re.compile(r"[\W_]+")
 
 @dataclass
 class Block:
+    """A block of text.  ``wrapped`` says that only a form or a name around it speaks against it."""
+
     text: str
     link_chars: int
     boilerplate: bool
+    wrapped: bool
     main: bool
 
 
@@ -61,19 +67,24 @@ def split_blocks(page: str) -> list[Block]:
     """Blocks with text, in page order.
 
     Unclosed elements end where an enclosing one does.  A comment, script or tag that
-    is never closed hides the rest of the page, as in a browser.
+    is never closed hides the rest of the page, as in a browser.  Forms and names such as
+    ``has-sidebar`` around the first article or main element say nothing about it.
     """
     blocks: list[Block] = []
     parts: list[str] = []
     links = 0
-    # Open elements: tag, and the numbers of boilerplate, main and link elements up to it.
-    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
+    # Open elements: tag, and the numbers of boilerplate elements, of wrappers that may be,
+    # and of main and link elements up to it.
+    stack: list[tuple[str, int, int, int, int]] = [("", 0, 0, 0, 0)]
+    open_tags: Counter[str] = Counter()
+    seen_main = False
 
     def close_block() -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, links, stack[-1][1] > 0, stack[-1][2] > 0))
+            _, bad, wrappers, main, _ = stack[-1]
+            blocks.append(Block(text, links, bad + wrappers > 0, not bad and wrappers > 0, main > 0))
         parts.clear()
         links = 0
 
@@ -83,7 +94,7 @@ def split_blocks(page: str) -> list[Block]:
         end = token.start() if token else len(page)
         if end > at:
             parts.append(page[at:end])
-            if stack[-1][3]:
+            if stack[-1][4]:
                 links += end - at
         if not token:
             break
@@ -102,20 +113,24 @@ def split_blocks(page: str) -> list[Block]:
         if tag in BLOCK_TAGS:
             close_block()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            while open_tags[tag]:
+                ended = stack.pop()[0]
+                open_tags[ended] -= 1
+                if ended == tag:
                     break
         elif tag not in VOID_TAGS:
             if tag in ("p", "li") and stack[-1][0] == tag:
-                stack.pop()
-            _, bad, main, link = stack[-1]
+                open_tags[stack.pop()[0]] -= 1
+            _, bad, wrappers, main, link = stack[-1]
+            if tag in MAIN_TAGS and not seen_main:
+                seen_main, wrappers = True, 0
             names = {w for n in NAMES.findall(token[2]) for w in WORD_SPLIT.split("".join(n).lower())}
             bad += (tag in BOILERPLATE_TAGS or (tag == "header" and not main)
-                    or (not (tag in ("html", "body") or tag in MAIN_TAGS and not main)
-                        and not names.isdisjoint(BOILERPLATE_NAMES))
                     or bool(token[2] and HIDDEN.search(token[2])))
-            stack.append((tag, bad, main + (tag in MAIN_TAGS), link + (tag == "a")))
+            wrappers += tag == "form" or (not (tag in ("html", "body") or tag in MAIN_TAGS and not main)
+                                          and not names.isdisjoint(BOILERPLATE_NAMES))
+            stack.append((tag, bad, wrappers, main + (tag in MAIN_TAGS), link + (tag == "a")))
+            open_tags[tag] += 1
     close_block()
     return blocks
 
@@ -138,10 +153,13 @@ def main_text(page: str) -> str:
     or one is missing, blocks within an ``article`` or ``main`` element are good, and so are
     those next to a good block that lies outside such elements too.  If such elements hold
     a good block, what is bad there only interrupts the text, and all their open blocks are
-    good.  On a page without any good block, all open ones are kept.
+    good.  On a page without any good block, all open ones are kept.  If that leaves nothing,
+    a form or a name around the text is no reason to drop it.
     """
     blocks = split_blocks(page)
     first = [judge_block(b) for b in blocks]
+    if all(known is False for known in first):
+        first = [judge_block(replace(b, boilerplate=b.boilerplate and not b.wrapped)) for b in blocks]
     if True not in first:
         return "\n".join(b.text for b, known in zip(blocks, first) if known is None)
 
