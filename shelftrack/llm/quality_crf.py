@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import operator
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -28,14 +28,18 @@ DIGITS = re.compile(r"\d+")
 OWN_FEATURES = 10
 NEIGHBOUR_FEATURES = 6
 N_FEATURES = OWN_FEATURES + 2 * NEIGHBOUR_FEATURES
+#: Lines of the longest chain times chains that run together, and characters of the texts held for one run.
+CHAIN_CELLS, HELD_CHARS = 200_000, 4 << 20
 
 
 @dataclass(frozen=True)
 class LineField:
     """Weights of the field: ``weights`` of the features in favour of "good", and
-    ``transitions[a][b]`` of label ``b`` following label ``a`` (0 bad, 1 good)."""
+    ``transitions[a][b]`` of label ``b`` following label ``a`` (0 bad, 1 good).  A text
+    without lines scores ``empty_score``."""
     weights: np.ndarray
     transitions: np.ndarray
+    empty_score: float = 0.5
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -79,9 +83,10 @@ def chain_marginals(emissions: np.ndarray, counts: np.ndarray, transitions: np.n
     starts = np.concatenate(([0], np.cumsum(counts)[:-1])).astype(int)
     order = np.argsort(-counts, kind="stable")
     order = order[counts[order] > 0]
-    for at in range(0, len(order), 512):
-        group = order[at:at + 512]  # chains of similar length, longest first
-        steps = int(counts[group[0]])
+    while len(order):
+        steps = int(counts[order[0]])
+        size = max(1, min(512, CHAIN_CELLS // steps))
+        group, order = order[:size], order[size:]  # chains of similar length, longest first
         alive = [int(np.searchsorted(-counts[group], -t, side="left")) for t in range(steps)]
         forward = np.zeros((steps, len(group), 2))
         backward = np.zeros((steps, len(group), 2))
@@ -135,28 +140,33 @@ def train_quality_field(documents: DataFrame, labels: DataFrame, label: str = "q
 
     The sample takes the labelled documents with the smallest hash of their id,
     and at most ``max_lines`` lines of each, so what reaches the driver is bounded.
-    Rows without id, text or label take no part.
+    Rows without id or label take no part.  Texts without any word have no lines to learn from;
+    their score is the share of good ones among them, drawn towards the share among all.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
-    sample = (documents.select("doc_id", "text").where("text is not null")
+    sample = (documents.select("doc_id", "text")
               .join(F.broadcast(chosen), "doc_id").select("text", "label"))
 
     def make_mapper():
         def mapper(text, y):
-            x, _ = line_features(text)
-            if len(x):
-                yield y, x[:max_lines].astype(np.float32).tobytes()
+            x, _ = line_features(text or "")
+            yield y, x[:max_lines].astype(np.float32).tobytes()
         return mapper
 
     rows = map_rows(sample, make_mapper, "label int, features binary").collect()
+    share = np.mean([r.label for r in rows]) if rows else 0.5
+    empty = [r.label for r in rows if not r.features]
+    empty_score = float((sum(empty) + share) / (len(empty) + 1))
+    rows = [r for r in rows if r.features]
     if not rows:
-        return LineField(np.zeros(N_FEATURES), np.zeros((2, 2)))
+        return LineField(np.zeros(N_FEATURES), np.zeros((2, 2)), empty_score)
     rows.sort(key=lambda r: (r.label, bytes(r.features)))
     chains = [np.frombuffer(r.features, np.float32).reshape(-1, N_FEATURES) for r in rows]
-    return fit_field(np.concatenate(chains).astype(np.float64), np.array([len(x) for x in chains]),
-                     np.array([r.label for r in rows]))
+    field = fit_field(np.concatenate(chains).astype(np.float64), np.array([len(x) for x in chains]),
+                      np.array([r.label for r in rows]))
+    return replace(field, empty_score=empty_score)
 
 
 def _scored(rows: DataFrame, field: LineField, least: float | None, schema: str) -> DataFrame:
@@ -164,6 +174,7 @@ def _scored(rows: DataFrame, field: LineField, least: float | None, schema: str)
     rows (their text last) that score at least that, unchanged."""
     def make_mapper():
         held: list[tuple] = []
+        chars = 0
 
         def flush():
             if not held:
@@ -173,7 +184,7 @@ def _scored(rows: DataFrame, field: LineField, least: float | None, schema: str)
                                       np.array([len(x) for x, _ in features]), field.transitions)
             at = 0
             for row, (x, lengths) in zip(held, features):
-                score = float(good[at:at + len(x)] @ lengths / lengths.sum()) if len(x) else 0.0
+                score = float(good[at:at + len(x)] @ lengths / lengths.sum()) if len(x) else field.empty_score
                 at += len(x)
                 if least is None:
                     yield *row[:-1], min(1.0, max(0.0, score))
@@ -182,9 +193,12 @@ def _scored(rows: DataFrame, field: LineField, least: float | None, schema: str)
             held.clear()
 
         def mapper(*row):
+            nonlocal chars
             held.append(row)
-            if len(held) >= 1024:
+            chars += len(row[-1] or "")
+            if len(held) >= 1024 or chars >= HELD_CHARS:
                 yield from flush()
+                chars = 0
         mapper.finish = flush
         return mapper
 
@@ -194,7 +208,7 @@ def _scored(rows: DataFrame, field: LineField, least: float | None, schema: str)
 def score_quality(documents: DataFrame, field: LineField) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every row.
 
-    A null text, or one without any word, scores 0: it holds nothing to keep.
+    A null text, or one without any word, scores as such texts were labelled.
     """
     return _scored(documents.select("doc_id", "text"), field, None, "doc_id long, score double")
 

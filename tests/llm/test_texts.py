@@ -1,9 +1,12 @@
 """Text operators against brute-force versions on small tables that hold odd rows."""
 
 import re
+import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from shelftrack.llm import decontamination, html_extraction, personal_data, prefix_join, quality_crf, url_filter
@@ -181,6 +184,23 @@ def test_open_blocks_follow_their_neighbours():
         assert html_extraction.main_text(links + body + links).split("\n") == expected
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="post comments-open"',
+                                     'div class="widget-area"', "form action=/"])
+def test_text_within_a_named_wrapper_stays(wrapper):
+    text = ("The story of the town is told in this long paragraph, and it is the text that a reader of the page "
+            "came for, with all of its words in order.")
+    for inner in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+        page = f"<nav>Home</nav><{wrapper}>{inner}<aside>More</aside></{wrapper.split()[0]}><footer>c</footer>"
+        assert html_extraction.main_text(page) == text
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, '<a href="' * 110_000, "<b>" * 170_000 + "</i>" * 120_000])
+def test_a_megabyte_of_unclosed_tags_takes_no_time(page):
+    start = time.process_time()
+    assert html_extraction.main_text(page) == ""
+    assert time.process_time() - start < 5
+
+
 def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (3, "u", "", "x"), (4, "u", "<p>" + "it is the text of a page " * 9, "x")],
                                   "page_id long, url string, html string, text string")
@@ -222,4 +242,25 @@ def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (2, "", 0.5), (None, "a b c\n\n\nd", 0.5)], "doc_id long, text string, score double")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     field = quality_crf.train_quality_field(docs, labels)
-    assert [r.score for r in quality_crf.score_quality(docs, field).collect()] == [0.0, 0.0, 0.5]
+    assert [r.score for r in quality_crf.score_quality(docs, field).collect()] == [0.5, 0.5, 0.5]
+    assert quality_crf.score_quality(docs.limit(0), field).count() == 0
+
+
+def test_quality_of_empty_texts_is_learned(spark):
+    texts = [None, "", " \n"] * 4 + ["Some words here.", "zz zz zz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for good in (0, 1):
+        labels = spark.createDataFrame([(i, good) for i in range(12)] + [(12, 1), (13, 0)], "doc_id long, quality int")
+        field = quality_crf.train_quality_field(docs, labels)
+        scores = {r.score for r in quality_crf.score_quality(docs, field).where("doc_id < 12").collect()}
+        assert len(scores) == 1 and abs(scores.pop() - good) < 0.1
+
+
+def test_one_long_chain_among_short_ones_takes_little_memory():
+    counts = np.array([1] * 600 + [20_000])
+    emissions = np.random.default_rng(3).normal(size=counts.sum())
+    tracemalloc.start()
+    good, _ = quality_crf.chain_marginals(emissions, counts, np.zeros((2, 2)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(good, 1 / (1 + np.exp(-emissions))) and most < 50 << 20
