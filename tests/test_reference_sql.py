@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from shelftrack.plans import audit, catalog, market, marts
+from shelftrack.plans import audit, buying, catalog, inflation, market, marts, monitor
 
 # A regular scale folder and the small folder with NULLs, repeated rows and repeated keys.
 FOLDERS = ("sf0.01", "odd")
@@ -35,12 +35,17 @@ CASES = {
     "verify_discounts": (market.run_verify_discounts, market.VERIFY_DISCOUNTS_SQL),
     "assortment_changes": (market.run_assortment_changes, market.ASSORTMENT_CHANGES_SQL),
     "review_growth": (market.run_review_growth, market.REVIEW_GROWTH_SQL),
+    "best_buys": (buying.run_best_buys, buying.BEST_BUYS_SQL),
+    "inflation_report": (inflation.run_inflation_report, inflation.INFLATION_REPORT_SQL),
+    "extraction_health": (monitor.run_extraction_health, monitor.EXTRACTION_HEALTH_SQL),
 }
 
 
 def _value(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float):  # sums of floats depend on their order
+        return float(f"{v:.10g}")
     return v
 
 
