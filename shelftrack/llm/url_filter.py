@@ -6,8 +6,9 @@ of characters, one of accepted and one of rejected URLs.  A URL's score is the m
 over its characters of the log-probability ratio of the two, each read at the longest
 context the models have seen; the threshold comes from URLs kept out of the counts.
 
-Everything runs as joins and aggregates.  URLs that differ only in their digits look
-the same to the models, so each such shape is scored once.
+The models read the whole URL after its scheme, query and fragment included, and URLs
+without a scheme too.  Everything runs as joins and aggregates.  URLs that differ only in
+their digits or in case look the same to the models, so each such shape is scored once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from shelftrack.session import checkpoint_root
 from shelftrack.tables import read_table
 
-#: Words in a host name that mark it as an example of what to reject.
+#: Words that mark a URL as an example of what to reject, in its host or one that its query names.
 REJECTED_HOST_WORDS = ("adult", "ads", "bet", "bets", "casino", "escort", "pills", "poker", "porn",
                        "slots", "spam", "track", "tracker", "viagra", "xxx")
 
@@ -38,6 +39,19 @@ def url_path(url: str | Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_shape(url: str | Column) -> Column:
+    """What the models read: the URL without its scheme, in lower case, each digit as 0."""
+    rest = F.regexp_replace(url, r"(?s)^.*?://", "")
+    return F.regexp_replace(F.translate(rest, UPPER, LOWER), "[0-9]", "0")
+
+
+def names_any(shape: Column, words: Iterable[str]) -> Column:
+    """Whether a host in the URL, its own or one named after the path, has one of ``words`` between dots or dashes."""
+    outside_path = F.regexp_replace(shape, r"^([^/?#]*)[^?#]*", "$1 ")
+    hosts = F.regexp_extract_all(outside_path, F.lit(r"[a-z0-9-]+(?:\.[a-z0-9-]+)+"), F.lit(0))
+    return F.arrays_overlap(F.split(F.array_join(hosts, "."), r"[.\-]"), F.array(*map(F.lit, words)))
+
+
 def matching_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]]) -> Column:
     """``struct(rule, verdict)`` of the longest rule that fits, or null.
 
@@ -107,20 +121,23 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = (),
                rejected_words: Iterable[str] = REJECTED_HOST_WORDS, order: int = 4) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and model ``score`` of every row.
 
-    URLs whose host has one of ``rejected_words`` between dots or dashes are the
+    URLs that name a host with one of ``rejected_words`` between dots or dashes are the
     rejected examples, all others the accepted ones.  The threshold lies midway between
     the scores that 99 of 100 accepted examples stay under and 90 of 100 rejected ones
     reach, among shapes kept out of the counts if there are any.  Without rejected examples, without a
-    host, or without a threshold, the models allow.
+    URL, or without a threshold, the models allow.  Repeated rows are judged alike.
     """
     checkpoint_root(pages.sparkSession)
-    urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    urls = urls.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "shape", F.regexp_replace(F.concat("host", "path"), "[0-9]", "0"))
-    marked = F.arrays_overlap(F.split("host", r"[.\-]"), F.array(*map(F.lit, rejected_words)))
-    shapes = urls.where("host != ''").groupBy("shape").agg(
-        F.count("*").alias("weight"), F.max(marked).alias("rejected")).checkpoint()
-    kept_out = F.pmod(F.xxhash64("shape"), F.lit(5)) == 0
+    urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"),
+                        url_shape("url").alias("shape"))
+    urls = urls.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    shapes = urls.where("shape != ''").groupBy("shape").agg(F.count("*").alias("weight")).withColumn(
+        "rejected", names_any(F.col("shape"), rejected_words)).checkpoint()
+    # A fifth is kept out of the counts, but never all examples of a kind.
+    firsts = shapes.groupBy("rejected").agg(F.min(F.xxhash64("shape")).alias("first"))
+    shapes = shapes.join(F.broadcast(firsts), "rejected").withColumn(
+        "kept_out", (F.pmod(F.xxhash64("shape"), F.lit(5)) == 0) & (F.xxhash64("shape") != F.col("first"))).drop("first")
+    kept_out = F.col("kept_out")
     scored = score_shapes(shapes, fit_url_models(shapes.where(~kept_out), order), order)
     scored = shapes.join(scored, "shape").checkpoint()
     def limit(rejected: bool, share: float) -> Column:

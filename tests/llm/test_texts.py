@@ -145,6 +145,19 @@ def test_url_rules_and_models(spark):
     assert odd[7:] == [("b.com", "/de/1", "com/de/", "block"), ("com", "/fr/://c.org/", "com/fr/", "allow")]
 
 
+def test_url_models_read_the_whole_url(spark):
+    hosts = ["www.casino-one.example.net"] * 12 + [f"{w}.example.net" for w in WORDS] * 4
+    urls = [f"http://{h}/en/{k}" for k, h in enumerate(hosts)]
+    urls += [f"https://{v}.example.net/go?to={w}.example.net" for v, w in zip(WORDS, WORDS[2:])]
+    asked = {f"https://{WORDS[0]}.example.net/go?to=casino-one.example.net": "block",
+             f"https://{WORDS[0]}.example.net/go?to={WORDS[1]}.example.net": "allow",
+             "www.casino-one.example.net/en/5": "block", f"{WORDS[0]}.example.net/en/5": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert [got[len(urls) + k] for k in range(len(asked))] == list(asked.values())
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="ads">
 <header><a href="/">Home of the site</a></header><nav><ul><li><a href="/a">A</a></li></ul></nav><div class="cookie-notice">We use it.</div>
 <!-- <p>hidden</p> --><article><h1>Title &amp; more</h1><p><b>The first   paragraph of the text<br>is
