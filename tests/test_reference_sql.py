@@ -40,17 +40,20 @@ CASES = {
     "extraction_health": (monitor.run_extraction_health, monitor.EXTRACTION_HEALTH_SQL),
 }
 
+# Significant digits compared where sums of floats depend on their order.
+DIGITS = {"inflation_report": 10}
+
 
 def _value(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):  # sums of floats depend on their order
-        return float(f"{v:.10g}")
     return v
 
 
-def _bag(rows) -> Counter:
-    return Counter(tuple(_value(v) for v in r) for r in rows)
+def _bag(rows, digits: int | None = None) -> Counter:
+    def value(v):
+        return float(f"{v:.{digits}g}") if digits and isinstance(v, float) else _value(v)
+    return Counter(tuple(value(v) for v in r) for r in rows)
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
@@ -74,6 +77,6 @@ def test_query_matches_sql(spark, duck, data_dir, name):
     df = run(spark, data_dir)
     result = duck.execute(sql)
     assert df.columns == [d[0] for d in result.description]
-    want = _bag(result.fetchall())
-    got = _bag(df.collect())
+    want = _bag(result.fetchall(), DIGITS.get(name))
+    got = _bag(df.collect(), DIGITS.get(name))
     assert got == want
