@@ -232,12 +232,16 @@ def describe_spans(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_of_kind(spans: Column, kind: str) -> Column:
+    """How many of ``spans`` are of ``kind``, one of :data:`KINDS`."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts of the fixed formats, and all spans."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_personal_data(documents).select("doc_id", "base_spans", "spans")
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
+    counts = [count_of_kind(F.col("base_spans"), kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts,
                         F.sha2(describe_spans(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
                         describe_spans(F.col("spans")).alias("spans"))

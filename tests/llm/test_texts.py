@@ -121,6 +121,17 @@ def test_personal_data_keeps_the_fixed_formats(spark):
         assert all(s.end <= b.start or s.start >= b.end or s in r.base_spans for s in r.spans for b in r.base_spans)
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Made up for the test: none of these belongs to anyone.
+    texts = [None, "a@b.example, c@d.example, 4111111111111111", "+1 555 555 5555, from 10.0.0.1", "4111111111111111",
+             "10.0.0.1 10.0.0.2 10.0.0.3 e@f.example"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone)
+           for r in personal_data.run_personal_data(spark, scratch).collect()}
+    assert got == {0: (0, 0, 0, 0), 1: (2, 0, 1, 0), 2: (0, 1, 0, 1), 3: (0, 0, 1, 0), 4: (1, 3, 0, 0)}
+
+
 def test_masking_personal_data(spark):
     docs = spark.createDataFrame([(1, "é x@y.example, +1 555 555 5555!")], "doc_id long, text string")
     found = personal_data.find_personal_data(docs)
