@@ -63,8 +63,11 @@ class PageFlattenStream:
         pages = self.spark.read.parquet(self.stored_pages).where(F.col("day").isin(days))
         self._judge(pages.join(mine.select("run_id"), "run_id", "left_semi").select(*PAGE_COLUMNS), 2 * batch_id)
 
-    def run(self, landing_dir: str, schema, max_files_per_trigger: int = 1) -> None:
-        """Take every page file now in ``landing_dir`` and stop (resumable)."""
+    def run(self, landing_dir: str, schema, max_files_per_trigger: int = 1000) -> None:
+        """Take every page file now in ``landing_dir`` and stop (resumable).
+
+        Each micro-batch reads all stored pages of its runs again, so few large ones cost least.
+        """
         rows = (self.spark.readStream.schema(schema)
                 .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
         (rows.writeStream.foreachBatch(self.process_batch)

@@ -2,6 +2,7 @@
 
 import statistics
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -165,3 +166,15 @@ def test_a_differing_copy_of_a_page_withdraws_its_run(spark, data_root, scratch)
 def test_export_counts_the_rows_that_it_writes(spark, raw, scratch):
     assert catalog.export_table_csv(spark, raw, f"{scratch}/csv").first().row_count == raw.count()
     assert catalog.export_table_csv(spark, raw.limit(0), f"{scratch}/none").first().row_count == 0
+
+
+def test_waiting_page_files_are_taken_together(spark, scratch):
+    pages = spark.createDataFrame(
+        [(f"run-{k}", "d", "c", datetime(2026, 1, 1 + k), 1, 200, "{}") for k in range(3)],
+        "run_id string, department_slug string, category_slug string, scraped_at timestamp, page_no int, "
+        "http_status int, body string")
+    pages.repartition(3, "run_id").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/landing")
+    stream = PageFlattenStream(spark, f"{scratch}/state")
+    stream.run(f"{scratch}/landing", pages.schema)
+    assert spark.read.parquet(stream.stored_pages).select("batch", "run_id").distinct().groupBy("batch").count().collect() \
+        == [(0, 3)]
