@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from shelftrack.operators.upsert import KEYS, upsert_into_table
 from shelftrack.schemas import RAW_COLUMNS, RAW_TYPES
+from shelftrack.session import more_partitions
 from shelftrack.sources.csv_files import read_csv_records
 from shelftrack.sources.snapshot_csv import bind_by_header, records_with_header
 
@@ -20,16 +21,18 @@ def _typed(name: str, kind: T.DataType) -> Column:
     return cell.cast(kind).alias(name)
 
 
-def exported_history(lines: DataFrame) -> DataFrame:
+def exported_history(lines: DataFrame, n_splits: int = 1) -> DataFrame:
     """Rows of the raw table from the records of exported files, one per observation.
 
     An empty cell is NULL, any other text is kept as it is.  Of several records of an
     observation the one loaded last counts, then the one from the greatest file, then the
     greatest row.  In Spark's ANSI mode, its default, a value that doesn't fit its column ends the job.
+    Observations are compared in ``n_splits`` tasks at least.
     """
-    rows = records_with_header(lines).select(*bind_by_header(RAW_COLUMNS)).select(*[_typed(*c) for c in RAW_TYPES])
+    rows = records_with_header(lines, few_files=True).select(*bind_by_header(RAW_COLUMNS)).select(*[_typed(*c) for c in RAW_TYPES])
     best = F.max(F.struct(F.col("_loaded_at").alias("loaded"), F.col("_source_file").alias("file"),
                           F.struct(*RAW_COLUMNS).alias("row")))
+    rows = rows.repartition(*more_partitions(rows.sparkSession, n_splits), *KEYS)
     return rows.groupBy(*KEYS).agg(best.alias("best")).select("best.row.*")
 
 
@@ -39,4 +42,5 @@ def import_history(spark: SparkSession, folder: str, table: str, stage_dir: str)
     Files are read in splits, whatever their size, with LF or CR LF after each record.
     Importing them again changes nothing.
     """
-    upsert_into_table(spark, table, exported_history(read_csv_records(spark, folder)), stage_dir)
+    n_splits = spark.read.text(folder).rdd.getNumPartitions()
+    upsert_into_table(spark, table, exported_history(read_csv_records(spark, folder), n_splits), stage_dir)

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
 from shelftrack.operators.upsert import read_raw_table
 from shelftrack.plans import buying, extract, monitor, sync
 from shelftrack.plans.marts import dim_products, split_at_cutoff
-from shelftrack.plans.migrate import import_history
+from shelftrack.plans.migrate import exported_history, import_history
 from shelftrack.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 
@@ -117,3 +118,10 @@ def test_imported_history_keeps_texts_and_the_last_load(spark, tmp_path, line_en
     one, two = seen[0]
     assert (one.title, one._source_file, one.brand) == ('None, "so"\r\nand\nso ', "a.csv", None)
     assert (two.brand, two.price_min, two.in_stock, str(two.scrape_date)) == (" None", 1.5, True, "2026-03-02")
+
+
+def test_records_of_one_large_exported_file_are_spread_over_tasks(spark):
+    lines = spark.createDataFrame([("a.csv", 1, ",".join(RAW_COLUMNS))], "file_name string, line_no long, line string")
+    plan = exported_history(lines, 50)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(file_name" not in plan
+    assert re.search(r"hashpartitioning\(product_id#\d+L?, scraped_at#\d+, 50\)", plan)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -241,6 +242,12 @@ def test_merged_rows_are_shuffled_once(spark, scratch):
     assert plan.count("Exchange") == 1 and "rangepartitioning" in plan
 
 
+def test_many_merged_rows_get_more_tasks(spark):
+    rows = spark.createDataFrame([], STORED_SCHEMA)
+    plan = merged_rows(rows, rows, n_rows=25_000_000)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"rangepartitioning\(.*, 100\)", plan)
+
+
 def test_manifest_parsing_rejects_broken_files(spark):
     rows = [("good.csv", 1, "# departments"), ("good.csv", 2, " phones , smartphones-1 "),
             ("good.csv", 3, ""), ("good.csv", 4, "tv,televisions-2"),
