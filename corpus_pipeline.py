@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelftrack.llm import curve_packing, decontamination, personal_data, prefix_join, quality_crf
+from shelftrack.llm.stored import short_lived_shuffles
 from shelftrack.session import scratch_dir
 from shelftrack.tables import read_table
 
@@ -79,6 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = f"{scratch_dir(spark, 'corpus')}/{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with short_lived_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

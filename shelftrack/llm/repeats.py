@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from shelftrack.llm.arrow_rows import map_rows
+from shelftrack.llm.stored import short_lived_shuffles
 
 #: Bits of the map, and the parts it is built in.
 MAP_BITS, MAP_PARTS = 26, 64
@@ -16,8 +17,6 @@ def repeated_map(hashes: DataFrame) -> np.ndarray:
 
     Other hashes that share a bit with one of these are taken for repeated too.
     """
-    repeated = hashes.toDF("hash").groupBy("hash").count().where("count > 1")
-
     def make_mapper():
         parts: dict[int, np.ndarray] = {}
 
@@ -29,10 +28,13 @@ def repeated_map(hashes: DataFrame) -> np.ndarray:
         mapper.finish = lambda: [(p, np.packbits(bits).tobytes()) for p, bits in parts.items()]
         return mapper
 
-    by_part = repeated.select(F.pmod("hash", F.lit(MAP_PARTS)).cast("int").alias("part"), "hash").repartition(
-        MAP_PARTS, "part")
+    with short_lived_shuffles(hashes.sparkSession):
+        repeated = hashes.toDF("hash").groupBy("hash").count().where("count > 1")
+        by_part = repeated.select(F.pmod("hash", F.lit(MAP_PARTS)).cast("int").alias("part"), "hash").repartition(
+            MAP_PARTS, "part")
+        rows = map_rows(by_part, make_mapper, "part int, bits binary").collect()
     found = np.zeros(((1 << MAP_BITS) // MAP_PARTS, MAP_PARTS), bool)
-    for row in map_rows(by_part, make_mapper, "part int, bits binary").collect():
+    for row in rows:
         found[:, row.part] = np.unpackbits(np.frombuffer(row.bits, np.uint8))
     return np.packbits(found.ravel())
 

@@ -34,6 +34,8 @@ REGION_STARTS = 64
 #: Bytes of regions in one suffix array.
 SHARD_BYTES = 2_000_000
 
+REGION_COLUMNS = "doc_id long, text_id long, start long, size int, print long, region_id long, region binary"
+
 _power_tables: dict[str, np.ndarray] = {}
 
 
@@ -196,7 +198,7 @@ def _region_id(region: bytes) -> int:
 
 
 def _regions(documents: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
-    """Regions whose fingerprint repeats: place, number of starts, and text."""
+    """Regions whose fingerprint repeats: place, number of bytes, and text with its hash."""
     shared = documents.sparkSession.sparkContext.broadcast(repeated)
 
     def make_mapper():
@@ -211,26 +213,37 @@ def _regions(documents: DataFrame, repeated: np.ndarray, length: int) -> DataFra
             for k in np.flatnonzero(held):
                 for at in range(begins[k], ends[k], REGION_STARTS):
                     region = text[at:min(at + REGION_STARTS, int(ends[k])) - 1 + length]
-                    yield (doc_id, text_id, at, int(prints[begins[k]].view(np.int64)),
+                    yield (doc_id, text_id, at, len(region), int(prints[begins[k]].view(np.int64)),
                            _region_id(region), region)
         return mapper
 
     return map_rows(documents.select("doc_id", "text_id", F.col("text").cast("binary")), make_mapper,
-                    "doc_id long, text_id long, start long, print long, region_id long, region binary")
+                    REGION_COLUMNS)
+
 
+def _with_text(regions: DataFrame, documents: DataFrame) -> DataFrame:
+    """``regions`` with their text as ``region``; repeated document rows repeat them."""
+    texts = documents.select("doc_id", "text_id", F.col("text").cast("binary").alias("text"))
+    return regions.join(texts, ["doc_id", "text_id"]).select(
+        *regions.columns, F.expr("substring(text, cast(start as int) + 1, size)").alias("region"))
 
-def _split_common(regions: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+
+def _split_common(regions: DataFrame, length: int, shard_bytes: int, documents: DataFrame | None = None) -> DataFrame:
     """``regions``, with single strings in place of those whose fingerprint would outgrow a shard.
 
     Equal strings have equal hashes, which take the place of the fingerprint.  Strings that
-    occur once are left out, as they repeat nothing.
+    occur once are left out, as they repeat nothing.  Texts of regions without a column for
+    them are cut from ``documents``.
     """
     n_bytes = F.count_distinct("region_id") * (REGION_STARTS - 1 + length)
     # Each has more than ``shard_bytes`` of text, so that there are few.
     common = stored(regions.groupBy("print").agg(n_bytes.alias("n")).where(F.col("n") > shard_bytes).select("print"))
     if common.isEmpty():
         return regions
-    large = regions.join(F.broadcast(common), "print", "left_semi").select("doc_id", "text_id", "start", "region")
+    large = regions.join(F.broadcast(common), "print", "left_semi").drop("print", "region_id")
+    if documents is not None:
+        large = stored(_with_text(large.distinct(), documents))
+    large = large.select("doc_id", "text_id", "start", "region")
 
     def make_hasher():
         def mapper(region):
@@ -245,23 +258,22 @@ def _split_common(regions: DataFrame, length: int, shard_bytes: int) -> DataFram
             prints = string_hashes(np.frombuffer(region, np.uint8), length)
             for k in np.flatnonzero(is_repeated(shared.value, prints)).tolist():
                 string = region[k:k + length]
-                yield doc_id, text_id, start + k, int(prints[k].view(np.int64)), _region_id(string), string
+                yield (doc_id, text_id, start + k, length, int(prints[k].view(np.int64)), _region_id(string), string)
         return mapper
 
-    strings = stored(map_rows(large, make_splitter, "doc_id long, text_id long, start long, print long, "
-                              "region_id long, region binary"))
+    strings = stored(map_rows(large, make_splitter, REGION_COLUMNS).select(*regions.columns))
     return regions.join(F.broadcast(common), "print", "left_anti").unionByName(strings)
 
 
-def _earliest(regions: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _earliest(regions: DataFrame, documents: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """``region_id`` with the earliest places of its strings, from one suffix array per shard."""
-    distinct = regions.groupBy("print", "region_id", "region").agg(
-        F.min(F.struct("doc_id", "start")).alias("place")).select(
-        "print", "region_id", "region", "place.doc_id", "place.start")
+    first = stored(regions.groupBy("print", "region_id").agg(
+        F.min(F.struct("doc_id", "start", "text_id", "size")).alias("place")).select("print", "region_id", "place.*"))
+    distinct = stored(_with_text(first, documents).select("print", "region_id", "region", "doc_id", "start"))
 
     def make_mapper():
         held: list[tuple] = []
-        size, last = 0, None
+        size, last = 0, (None, None)
 
         def flush():
             nonlocal size
@@ -275,14 +287,16 @@ def _earliest(regions: DataFrame, length: int, shard_bytes: int) -> DataFrame:
 
         def mapper(print_, region_id, region, doc_id, start):
             nonlocal size, last
-            if size >= shard_bytes and print_ != last:
+            if (print_, region_id) == last:  # from a repeated document row
+                return
+            if size >= shard_bytes and print_ != last[0]:
                 yield from flush()
             held.append((region_id, region, doc_id, start))
-            size, last = size + len(region), print_
+            size, last = size + len(region), (print_, region_id)
         mapper.finish = flush
         return mapper
 
-    ordered = distinct.repartition("print").sortWithinPartitions("print")
+    ordered = distinct.repartition("print").sortWithinPartitions("print", "region_id")
     return map_rows(ordered, make_mapper, "region_id long, first long, last long, from_doc long, from_start long")
 
 
@@ -296,10 +310,11 @@ def remove_repeats(documents: DataFrame, length: int = 100, shard_bytes: int = S
     """
     texts = documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text",
                              F.xxhash64("text").alias("text_id"))
-    regions = _split_common(stored(_regions(texts, _repeated_map(texts, length), length)), length, shard_bytes)
-    places = regions.drop("region", "print").join(_earliest(regions, length, shard_bytes), "region_id")
+    regions = stored(_regions(texts, _repeated_map(texts, length), length).drop("region"))
+    regions = _split_common(regions, length, shard_bytes, texts)
+    places = regions.drop("size", "print").join(_earliest(regions, texts, length, shard_bytes), "region_id")
     earlier = F.expr("from_doc < doc_id or from_doc = doc_id and from_start < start + first")
-    spans = (places.where(earlier).groupBy("doc_id", "text_id").agg(F.collect_set(F.struct(
+    spans = stored(places.where(earlier).groupBy("doc_id", "text_id").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + length).alias("b")))
         .alias("spans")))
     joined = texts.join(spans, ["doc_id", "text_id"], "left").select(

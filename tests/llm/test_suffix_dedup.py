@@ -1,9 +1,12 @@
 """Suffix arrays and repeated strings against brute force."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from shelftrack.llm import suffix_dedup
+from shelftrack.llm.stored import stored
 
 
 def test_suffix_array_matches_sorting():
@@ -63,3 +66,19 @@ def test_passage_shared_by_many_texts_is_split_over_shards(spark):
         sizes = regions.select("print", "region").distinct().groupBy("print").agg(F.sum(F.length("region")).alias("n"))
         return sizes.agg(F.max("n")).first()[0]
     assert largest(regions) > 4000 >= largest(suffix_dedup._split_common(regions, 100, 4000))
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {files.apply(k).getName() for k in range(files.size()) if files.apply(k).getName().startswith("shuffle_")}
+    before = shuffle_files()
+    assert stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()).count() == 7
+    for _ in range(50):  # they are deleted in the background
+        left = {f for f in shuffle_files() - before if f.endswith(".data")}
+        if len(left) <= 1:  # the count's own
+            break
+        time.sleep(0.1)
+    assert len(left) <= 1
