@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shelftrack.llm.stored import stored
+from shelftrack.llm.stored import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.select(F.col("a").alias("node"), F.col("b").alias("other"))
                    .union(links.select("b", "a")).distinct())
-    labels = stored(edges.groupBy("node").agg(F.least("node", F.min("other")).alias("component")))
+    labels = last = stored(edges.groupBy("node").agg(F.least("node", F.min("other")).alias("component")))
     while True:
         near = (edges.join(labels.withColumnRenamed("node", "other"), "other")
                 .groupBy("node").agg(F.min("component").alias("near")))
@@ -24,6 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         jump = labels.select(F.col("node").alias("next"), F.col("component").alias("jump"))
         moved = stored(lower.join(jump, "next").select(
             "node", F.least("next", "jump").alias("component"), F.col("component").alias("before")))
-        labels = moved.select("node", "component")
+        discard(last)
+        labels, last = moved.select("node", "component"), moved
         if moved.where("component != before").isEmpty():
+            discard(edges)
             return labels

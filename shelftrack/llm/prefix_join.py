@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from shelftrack.llm.arrow_rows import map_rows
 from shelftrack.llm.components import connected_components
 from shelftrack.llm.repeats import is_repeated, repeated_map
-from shelftrack.llm.stored import stored
+from shelftrack.llm.stored import discard, stored
 from shelftrack.tables import read_table
 
 #: Counters for how often shingles occur, and the parts in which they are added up.
@@ -90,6 +90,23 @@ def shingle_sets(texts: list[bytes], size: int = 5) -> Iterator[np.ndarray]:
         first = last
 
 
+def _parity_map(found: np.ndarray, n_bits: int) -> np.ndarray:
+    """Bits that tell for each remainder by ``n_bits`` whether an odd number of hashes has it."""
+    odd = np.bincount((found % np.uint64(n_bits)).astype(np.int64), minlength=n_bits) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def most_shared(total: int, x: bytes, y: bytes) -> int:
+    """How many elements two sets of ``total`` elements together can share at most, by their parity maps.
+
+    The longer map is folded to the length of the other.
+    """
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    n = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(m.reshape(-1, n), axis=0) for m in (a, b))
+    return (total - int(np.bitwise_count(a ^ b).sum())) // 2
+
+
 def _map_sets(rows: DataFrame, make_mapper, schema: str, wanted=None) -> DataFrame:
     """Like ``map_rows`` over an id and a text, with the text's shingle set in its place."""
     def make():
@@ -169,7 +186,10 @@ def _shingle_counts(described: DataFrame) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``set_id``, ``size``, ``group_id``, ``prefix`` and ``parity`` of each document with shingles."""
+    """``set_id``, ``size``, ``group_id``, ``prefix`` and ``parity`` of each document with shingles.
+
+    Large sets, which fill their parity map, have a longer one as ``fine``.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def make_mapper():
@@ -182,43 +202,60 @@ def _prefixes(documents: DataFrame, counts: np.ndarray, percent: int) -> DataFra
                 common = counts[(found & mask).astype(np.int64)].astype(np.uint64)
                 # By count, and by hash where counts are equal; both orders are the same everywhere.
                 prefix = found[np.lexsort((found, common))[:length]]
-                odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                fine = _parity_map(found, 1 << (2 * n - 1).bit_length()).tobytes() if 2 * n > PARITY_BITS else None
                 yield (_set_id(found), n, _set_id(np.append(prefix, np.uint64(n))), prefix.view(np.int64),
-                       np.packbits(odd.astype(bool)).view(np.int64))
+                       _parity_map(found, PARITY_BITS).view(np.int64), fine)
         return mapper
 
     return _map_sets(documents.select("doc_id", F.col("text").cast("binary")), make_mapper,
-                     "set_id long, size int, group_id long, prefix array<long>, parity array<long>")
+                     "set_id long, size int, group_id long, prefix array<long>, parity array<long>, fine binary")
 
 
-def _shared_shingles(prefixes: DataFrame) -> DataFrame:
-    """``token``, ``set_id``, ``size``, ``parity`` and ``at`` of the sets of groups that share a first
-    shingle, which is the set's number ``at`` in the order of all shingles.
+def _shared_tokens(prefixes: DataFrame) -> DataFrame:
+    """``token``, ``group_id`` and ``at`` of first shingles that several groups have, and ``holders``,
+    which is the same for shingles of the very same groups.
 
-    Most shingles occur once.  A map of the others keeps them out of the join.  Of
-    shingles that the very same groups share, the first is enough.
+    Most shingles occur once.  A map of the others keeps them out of the shuffle.
     """
     shared = prefixes.sparkSession.sparkContext.broadcast(
         repeated_map(prefixes.select(F.explode("prefix"))))
 
     def make_mapper():
+        seen = set()
+
         def mapper(group_id, prefix):
+            if group_id in seen:
+                return
+            seen.add(group_id)
             tokens = np.array(prefix, np.int64)
             for at in np.flatnonzero(is_repeated(shared.value, tokens.view(np.uint64))).tolist():
                 yield int(tokens[at]), group_id, at
         return mapper
 
-    tokens = stored(map_rows(prefixes.select("group_id", "prefix"), make_mapper,
-                             "token long, group_id long, at int").distinct())
-    members = prefixes.select("group_id", "set_id", "size", "parity").distinct()
-    kept = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("group_id")).alias("x"),
-                                        F.bit_xor(F.xxhash64("group_id", F.lit(1))).alias("y"), F.min("at").alias("at"))
-            .where("n > 1").groupBy("n", "x", "y").agg(F.min_by("token", "at").alias("token")))
+    tokens = map_rows(prefixes.select("group_id", "prefix"), make_mapper, "token long, group_id long, at int")
+    by_token = Window.partitionBy("token")
+    n = F.count("*").over(by_token)
+    holders = F.xxhash64(n, F.bit_xor(F.xxhash64("group_id")).over(by_token),
+                         F.bit_xor(F.xxhash64("group_id", F.lit(1))).over(by_token))
+    return (tokens.repartition("token").distinct().select("*", n.alias("n"), holders.alias("holders"))
+            .where("n > 1").drop("n"))
+
+
+def _shared_shingles(tokens: DataFrame, sets: DataFrame) -> DataFrame:
+    """``token``, ``set_id``, ``size``, ``parity`` and ``at`` of the sets of groups that share a first
+    shingle, which is the set's number ``at`` in the order of all shingles.
+
+    Of shingles that the very same groups share, the first is enough.
+    """
+    kept = stored(tokens.groupBy("holders").agg(F.min_by("token", "at").alias("token")).select("token"))
     met = tokens.join(kept, "token", "left_semi")
+    members = sets.select("group_id", "set_id", "size", "parity")
     by_group = Window.partitionBy("group_id")
     together = (members.withColumn("n", F.count("*").over(by_group)).where("n > 1")
                 .select(F.col("group_id").alias("token"), "set_id", "size", "parity", F.lit(0).alias("at")))
-    return met.join(members, "group_id").select("token", "set_id", "size", "parity", "at").union(together)
+    shared = stored(met.join(members, "group_id").select("token", "set_id", "size", "parity", "at").union(together))
+    discard(kept)
+    return shared
 
 
 def _similar(percent: int):
@@ -262,6 +299,24 @@ def _open_pairs(entries: DataFrame, percent: int, hubs: int | None) -> DataFrame
             .where(_similar(percent)).distinct())
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar enough by the longer parity maps of large sets as well."""
+    x = sets.where("fine is not null").select(F.col("set_id").alias("a"), F.col("fine").alias("x"))
+    y = x.toDF("b", "y")
+
+    def make_mapper():
+        def mapper(a, b, total, x, y):
+            if x and y:
+                shared = most_shared(total, x, y)
+                if 100 * shared < percent * (total - shared):
+                    return
+            yield a, b, total
+        return mapper
+
+    joined = pairs.select("a", "b", "total").join(x, "a", "left").join(y, "b", "left")
+    return map_rows(joined.select("a", "b", "total", "x", "y"), make_mapper, "a long, b long, total int")
+
+
 def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` of ``wanted_sets``, read again from one document of each.
 
@@ -276,10 +331,11 @@ def _full_sets(documents: DataFrame, described: DataFrame, wanted_sets: DataFram
     picked = np.zeros(1 << PICK_BITS - 6, np.int64)
     for row in bits:
         picked[row.word] = row.bits
-    shared = documents.sparkSession.sparkContext.broadcast(np.unpackbits(picked.view(np.uint8), bitorder="little"))
+    shared = documents.sparkSession.sparkContext.broadcast(picked.view(np.uint8))
 
     def wanted(row_hash):
-        return shared.value[row_hash % (1 << PICK_BITS)]
+        slot = row_hash % (1 << PICK_BITS)
+        return shared.value[slot >> 3] >> (slot & 7) & 1
 
     def make_mapper():
         def mapper(_, found):
@@ -310,7 +366,11 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """
     described = stored(_describe_sets(documents))
     prefixes = stored(_prefixes(documents, _shingle_counts(described), percent))
-    shared = stored(_shared_shingles(prefixes))
+    tokens = stored(_shared_tokens(prefixes))
+    sets = stored(prefixes.select("set_id", "size", "group_id", "parity", "fine").distinct())
+    discard(prefixes)
+    shared = _shared_shingles(tokens, sets)
+    discard(tokens)
     described = described.where("part is null").drop("part", "counts")
     links, components = None, None
     for hubs in (*HUBS, None):
@@ -323,11 +383,15 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         if hubs:  # the likeliest partner of each set will do for now
             pairs = pairs.groupBy("b").agg(F.max_by(F.struct("a", "total"), F.struct(F.col("shared") / F.col("total"), "a"))
                                            .alias("best")).select("best.a", "b", "best.total")
-        pairs = stored(pairs)
+        likely = stored(pairs)
+        pairs = stored(_possible(likely, sets, percent))
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        found = _verified(pairs, stored(_full_sets(documents, described, wanted)), percent)
-        links = stored(found if links is None else links.union(found))
+        full = stored(_full_sets(documents, described, wanted))
+        found = _verified(pairs, full, percent)
+        before, links = links, stored(found if links is None else links.union(found))
+        discard(likely, pairs, full, *([] if before is None else [before]))
         components = connected_components(links)
+    discard(sets, shared, links)
     nodes = described.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     smallest = nodes.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

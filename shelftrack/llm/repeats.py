@@ -33,10 +33,10 @@ def repeated_map(hashes: DataFrame) -> np.ndarray:
         by_part = repeated.select(F.pmod("hash", F.lit(MAP_PARTS)).cast("int").alias("part"), "hash").repartition(
             MAP_PARTS, "part")
         rows = map_rows(by_part, make_mapper, "part int, bits binary").collect()
-    found = np.zeros(((1 << MAP_BITS) // MAP_PARTS, MAP_PARTS), bool)
+    found = np.zeros(((1 << MAP_BITS) // MAP_PARTS, MAP_PARTS // 8), np.uint8)
     for row in rows:
-        found[:, row.part] = np.unpackbits(np.frombuffer(row.bits, np.uint8))
-    return np.packbits(found.ravel())
+        found[:, row.part // 8] |= np.unpackbits(np.frombuffer(row.bits, np.uint8)) << np.uint8(7 - row.part % 8)
+    return found.ravel()
 
 
 def is_repeated(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:

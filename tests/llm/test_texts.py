@@ -4,12 +4,14 @@ import re
 import time
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from shelftrack.llm import decontamination, html_extraction, personal_data, prefix_join, quality_crf, url_filter
+from shelftrack.session import checkpoint_root
 
 WORDS = "amber birch cedar delta ember frost grove heath inlet jetty knoll ledge marsh north ocean plain".split()
 
@@ -49,6 +51,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {k: (len(s), component[k]) for k, s in sets.items()}
 
 
+def test_near_duplicates_keep_no_finished_steps(spark):
+    rng = np.random.default_rng(12)
+    texts = [some_text(rng, 300) for _ in range(20)]
+    docs = spark.createDataFrame([(k, texts[k % 20] + " end" * (k // 20)) for k in range(60)], "doc_id long, text string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.glob("stored-*"))
+    found = prefix_join.near_duplicates(docs)
+    left = [spark.read.parquet(str(path)).columns for path in set(folder.glob("stored-*")) - before]
+    assert len(left) <= 4 and not any({"prefix", "token", "shingles"} & set(columns) for columns in left)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k % 20 for k in range(60)}
+
+
+def test_parity_maps_bound_what_sets_share():
+    rng = np.random.default_rng(13)
+    for common, *own in ((0, 600, 500), (1500, 1500, 1500), (2900, 900, 700), (2900, 100, 150)):
+        shared, *rest = (rng.integers(0, 2**63, k).astype(np.uint64) for k in (common, *own))
+        sets = [np.concatenate((shared, x)) for x in rest]
+        total = sum(map(len, sets))
+        bound = prefix_join.most_shared(total, *(
+            prefix_join._parity_map(x, 1 << (2 * len(x) - 1).bit_length()).tobytes() for x in sets))
+        assert bound >= common
+        assert (bound >= 0.75 * (total - bound)) == (common >= 0.75 * (total - common))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert prefix_join.near_duplicates(docs).count() == 0
