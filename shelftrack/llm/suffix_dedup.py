@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelftrack.llm.arrow_rows import map_rows
 from shelftrack.llm.repeats import is_repeated, repeated_map
-from shelftrack.llm.stored import stored
+from shelftrack.llm.stored import discard, stored
 from shelftrack.tables import read_table
 
 GRAM = 32
@@ -228,21 +228,26 @@ def _with_text(regions: DataFrame, documents: DataFrame) -> DataFrame:
         *regions.columns, F.expr("substring(text, cast(start as int) + 1, size)").alias("region"))
 
 
-def _split_common(regions: DataFrame, length: int, shard_bytes: int, documents: DataFrame | None = None) -> DataFrame:
+def _split_common(regions: DataFrame, length: int, shard_bytes: int,
+                  documents: DataFrame | None = None, steps: list[DataFrame] | None = None) -> DataFrame:
     """``regions``, with single strings in place of those whose fingerprint would outgrow a shard.
 
     Equal strings have equal hashes, which take the place of the fingerprint.  Strings that
     occur once are left out, as they repeat nothing.  Texts of regions without a column for
-    them are cut from ``documents``.
+    them are cut from ``documents``.  Stored results that the rows are read from are added to ``steps``.
     """
     n_bytes = F.count_distinct("region_id") * (REGION_STARTS - 1 + length)
     # Each has more than ``shard_bytes`` of text, so that there are few.
     common = stored(regions.groupBy("print").agg(n_bytes.alias("n")).where(F.col("n") > shard_bytes).select("print"))
+    steps = [] if steps is None else steps
+    steps.append(common)
     if common.isEmpty():
         return regions
     large = regions.join(F.broadcast(common), "print", "left_semi").drop("print", "region_id")
+    texts = []
     if documents is not None:
         large = stored(_with_text(large.distinct(), documents))
+        texts = [large]
     large = large.select("doc_id", "text_id", "start", "region")
 
     def make_hasher():
@@ -262,15 +267,22 @@ def _split_common(regions: DataFrame, length: int, shard_bytes: int, documents:
         return mapper
 
     strings = stored(map_rows(large, make_splitter, REGION_COLUMNS).select(*regions.columns))
+    discard(*texts)
+    steps.append(strings)
     return regions.join(F.broadcast(common), "print", "left_anti").unionByName(strings)
 
 
-def _earliest(regions: DataFrame, documents: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """``region_id`` with the earliest places of its strings, from one suffix array per shard."""
+def _different_regions(regions: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each different region once, with its text and earliest place; repeated document rows repeat them."""
     first = stored(regions.groupBy("print", "region_id").agg(
         F.min(F.struct("doc_id", "start", "text_id", "size")).alias("place")).select("print", "region_id", "place.*"))
-    distinct = stored(_with_text(first, documents).select("print", "region_id", "region", "doc_id", "start"))
+    different = stored(_with_text(first, documents).select("print", "region_id", "region", "doc_id", "start"))
+    discard(first)
+    return different
+
 
+def _earliest(different: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """``region_id`` with the earliest places of its strings, from one suffix array per shard."""
     def make_mapper():
         held: list[tuple] = []
         size, last = 0, (None, None)
@@ -296,7 +308,7 @@ def _earliest(regions: DataFrame, documents: DataFrame, length: int, shard_bytes
         mapper.finish = flush
         return mapper
 
-    ordered = distinct.repartition("print").sortWithinPartitions("print", "region_id")
+    ordered = different.repartition("print").sortWithinPartitions("print", "region_id")
     return map_rows(ordered, make_mapper, "region_id long, first long, last long, from_doc long, from_start long")
 
 
@@ -310,13 +322,16 @@ def remove_repeats(documents: DataFrame, length: int = 100, shard_bytes: int = S
     """
     texts = documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text",
                              F.xxhash64("text").alias("text_id"))
-    regions = stored(_regions(texts, _repeated_map(texts, length), length).drop("region"))
-    regions = _split_common(regions, length, shard_bytes, texts)
-    places = regions.drop("size", "print").join(_earliest(regions, texts, length, shard_bytes), "region_id")
+    found = stored(_regions(texts, _repeated_map(texts, length), length).drop("region"))
+    steps = [found]
+    regions = _split_common(found, length, shard_bytes, texts, steps)
+    different = _different_regions(regions, texts)
+    places = regions.drop("size", "print").join(_earliest(different, length, shard_bytes), "region_id")
     earlier = F.expr("from_doc < doc_id or from_doc = doc_id and from_start < start + first")
     spans = stored(places.where(earlier).groupBy("doc_id", "text_id").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + length).alias("b")))
         .alias("spans")))
+    discard(different, *steps)
     joined = texts.join(spans, ["doc_id", "text_id"], "left").select(
         "doc_id", F.col("text").cast("binary"), F.col("spans.a"), F.col("spans.b"))
 

@@ -1,12 +1,14 @@
 """Suffix arrays and repeated strings against brute force."""
 
 import time
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from shelftrack.llm import suffix_dedup
 from shelftrack.llm.stored import stored
+from shelftrack.session import checkpoint_root
 
 
 def test_suffix_array_matches_sorting():
@@ -68,6 +70,18 @@ def test_passage_shared_by_many_texts_is_split_over_shards(spark):
     assert largest(regions) > 4000 >= largest(suffix_dedup._split_common(regions, 100, 4000))
 
 
+def test_removing_repeats_keeps_no_finished_steps(spark):
+    rng = np.random.default_rng(11)
+    shared = "".join(rng.choice(list("abcdefgh"), 300))
+    docs = spark.createDataFrame([(k, f"{k} {shared}") for k in range(30)], "doc_id long, text string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.glob("stored-*"))
+    found = suffix_dedup.remove_repeats(docs)
+    left = set(folder.glob("stored-*")) - before
+    assert [spark.read.parquet(str(path)).columns for path in left] == [["doc_id", "text_id", "spans"]]
+    assert found.where("n_removed > 0").count() == 29
+
+
 def test_stored_results_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
