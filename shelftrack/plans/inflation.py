@@ -50,8 +50,10 @@ def inflation_report(raw: DataFrame) -> DataFrame:
                    F.sum(F.when(compared, F.col("change"))).alias("change"))
               .withColumn("change", F.col("change") / F.nullif("compared", F.lit(0))))
     so_far = Window.partitionBy(*SCOPE).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return months.select(*SCOPE, "month", "compared", F.exp("change").alias("price_ratio"),
-                         (100 * F.exp(F.sum(F.coalesce("change", F.lit(0.0))).over(so_far))).alias("price_index"))
+    index = 100 * F.exp(F.sum(F.coalesce("change", F.lit(0.0))).over(so_far))
+    # The last digits depend on the order in which rows are summed up.
+    return months.select(*SCOPE, "month", "compared", F.round(F.exp("change"), 9).alias("price_ratio"),
+                         F.round(index, 9).alias("price_index"))
 
 
 @job
@@ -82,7 +84,7 @@ compared AS (
     LEFT JOIN monthly b ON b.level = m.level AND b.slug IS NOT DISTINCT FROM m.slug AND b.month = m.prior
         AND b.product_id = a.product_id
     GROUP BY ALL)
-SELECT level, slug, month, compared, exp(change) AS price_ratio,
-       100 * exp(sum(coalesce(change, 0)) OVER (PARTITION BY level, slug ORDER BY month)) AS price_index
+SELECT level, slug, month, compared, round(exp(change), 9) AS price_ratio,
+       round(100 * exp(sum(coalesce(change, 0)) OVER (PARTITION BY level, slug ORDER BY month)), 9) AS price_index
 FROM compared
 """
