@@ -2,7 +2,8 @@
 
 Every string of 100 bytes has a fingerprint: the smallest hash of the 32-byte strings in
 it.  Equal strings have equal fingerprints, so texts are cut into regions of one
-fingerprint each, and only fingerprints that occur more than once go on.  All regions
+fingerprint each, and only fingerprints that occur more than once go on.  Copies of whole
+texts go first: nothing is left of them, and only the first of them is cut.  All regions
 of a fingerprint meet in one shard, equal ones as a single row.  A fingerprint with too
 many different regions for one shard, such as those at the edges of a passage that many
 texts share, is split: its strings go on one by one, each under its own hash.
@@ -18,7 +19,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shelftrack.llm.arrow_rows import map_rows
 from shelftrack.llm.repeats import is_repeated, repeated_map
@@ -29,12 +30,15 @@ GRAM = 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 MIX = np.uint64(0xD6E8FEB86659FD93)
-#: Starts in one region at most; longer ones are cut.
-REGION_STARTS = 64
+#: Starts in one region at most; longer ones are cut.  All strings of 100 bytes over one place of a
+#: fingerprint are 69, so that only texts that repeat within themselves have longer ones.
+REGION_STARTS = 69
 #: Bytes of regions in one suffix array.
 SHARD_BYTES = 2_000_000
 
-REGION_COLUMNS = "doc_id long, text_id long, start long, size int, print long, region_id long, region binary"
+#: ``again`` tells that the text holds the fingerprint at several places, so that a region may repeat itself.
+REGION_COLUMNS = ("doc_id long, text_id long, start long, size int, print long, again boolean, region_id long, "
+                  "region binary")
 
 _power_tables: dict[str, np.ndarray] = {}
 
@@ -182,6 +186,15 @@ def earliest_places(regions: list[bytes], docs: np.ndarray, starts: np.ndarray,
     return np.split(rows, np.searchsorted(region[at], np.arange(1, len(regions))))
 
 
+def _later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``text_id`` and bytes of texts that a document with a smaller id has as well."""
+    long_texts = texts.select("doc_id", "text_id", F.octet_length("text").cast("long").alias("n")).where(
+        F.col("n") >= length)
+    first = long_texts.groupBy("text_id", "n").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+        "first < last")
+    return long_texts.join(first, ["text_id", "n"]).where("doc_id > first").select("doc_id", "text_id", "n").distinct()
+
+
 def _repeated_map(documents: DataFrame, length: int) -> np.ndarray:
     """A bit for each fingerprint that occurs more than once (and for a few others)."""
     def choose():
@@ -204,17 +217,19 @@ def _regions(documents: DataFrame, repeated: np.ndarray, length: int) -> DataFra
     def make_mapper():
 
         def mapper(doc_id, text_id, text):
-            prints, _ = fingerprints(text or b"", length)
+            prints, chosen = fingerprints(text or b"", length)
             if not len(prints):
                 return
             begins = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
             held = is_repeated(shared.value, prints[begins])
+            chosen = np.sort(chosen)
+            again = np.isin(prints[begins], chosen[1:][chosen[1:] == chosen[:-1]])
             ends = np.append(begins[1:], len(prints))
             for k in np.flatnonzero(held):
                 for at in range(begins[k], ends[k], REGION_STARTS):
                     region = text[at:min(at + REGION_STARTS, int(ends[k])) - 1 + length]
                     yield (doc_id, text_id, at, len(region), int(prints[begins[k]].view(np.int64)),
-                           _region_id(region), region)
+                           bool(again[k]), _region_id(region), region)
         return mapper
 
     return map_rows(documents.select("doc_id", "text_id", F.col("text").cast("binary")), make_mapper,
@@ -263,7 +278,8 @@ def _split_common(regions: DataFrame, length: int, shard_bytes: int,
             prints = string_hashes(np.frombuffer(region, np.uint8), length)
             for k in np.flatnonzero(is_repeated(shared.value, prints)).tolist():
                 string = region[k:k + length]
-                yield (doc_id, text_id, start + k, length, int(prints[k].view(np.int64)), _region_id(string), string)
+                yield (doc_id, text_id, start + k, length, int(prints[k].view(np.int64)), False,
+                       _region_id(string), string)
         return mapper
 
     strings = stored(map_rows(large, make_splitter, REGION_COLUMNS).select(*regions.columns))
@@ -273,9 +289,15 @@ def _split_common(regions: DataFrame, length: int, shard_bytes: int,
 
 
 def _different_regions(regions: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each different region once, with its text and earliest place; repeated document rows repeat them."""
-    first = stored(regions.groupBy("print", "region_id").agg(
-        F.min(F.struct("doc_id", "start", "text_id", "size")).alias("place")).select("print", "region_id", "place.*"))
+    """Each different region once, with its text and earliest place; repeated document rows repeat them.
+
+    Regions that are alone with their fingerprint, and hold it once, repeat nothing and are left out.
+    """
+    places = regions.groupBy("print", "region_id").agg(
+        F.min(F.struct("doc_id", "start", "text_id", "size")).alias("place"), F.count("*").alias("n"),
+        F.max("again").alias("again"))
+    first = stored(places.withColumn("n", F.sum("n").over(Window.partitionBy("print"))).where("n > 1 or again").select(
+        "print", "region_id", "place.*"))
     different = stored(_with_text(first, documents).select("print", "region_id", "region", "doc_id", "start"))
     discard(first)
     return different
@@ -322,16 +344,23 @@ def remove_repeats(documents: DataFrame, length: int = 100, shard_bytes: int = S
     """
     texts = documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "text",
                              F.xxhash64("text").alias("text_id"))
-    found = stored(_regions(texts, _repeated_map(texts, length), length).drop("region"))
+    copies = stored(_later_copies(texts, length))
+    originals = texts.join(copies, ["doc_id", "text_id"], "left_anti")
+    found = stored(_regions(originals, _repeated_map(originals, length), length).drop("region"))
     steps = [found]
-    regions = _split_common(found, length, shard_bytes, texts, steps)
-    different = _different_regions(regions, texts)
-    places = regions.drop("size", "print").join(_earliest(different, length, shard_bytes), "region_id")
+    regions = _split_common(found, length, shard_bytes, originals, steps)
+    different = _different_regions(regions, originals)
+    earliest = stored(_earliest(different, length, shard_bytes))
+    discard(different)
+    places = regions.drop("size", "print", "again").join(earliest, "region_id")
     earlier = F.expr("from_doc < doc_id or from_doc = doc_id and from_start < start + first")
-    spans = stored(places.where(earlier).groupBy("doc_id", "text_id").agg(F.collect_set(F.struct(
-        (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + length).alias("b")))
-        .alias("spans")))
-    discard(different, *steps)
+    repeats = places.where(earlier).select(
+        "doc_id", "text_id", (F.col("start") + F.col("first")).alias("a"),
+        (F.col("start") + F.col("last") + length).alias("b"))
+    whole = copies.select("doc_id", "text_id", F.lit(0).cast("long").alias("a"), F.col("n").alias("b"))
+    spans = stored(repeats.unionByName(whole).groupBy("doc_id", "text_id").agg(
+        F.collect_set(F.struct("a", "b")).alias("spans")))
+    discard(earliest, copies, *steps)
     joined = texts.join(spans, ["doc_id", "text_id"], "left").select(
         "doc_id", F.col("text").cast("binary"), F.col("spans.a"), F.col("spans.b"))
 

@@ -70,6 +70,32 @@ def test_passage_shared_by_many_texts_is_split_over_shards(spark):
     assert largest(regions) > 4000 >= largest(suffix_dedup._split_common(regions, 100, 4000))
 
 
+def test_only_first_copies_are_cut_into_regions(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    texts = ["".join(rng.choice(list("abcdefgh"), 300)) for _ in range(3)]
+    texts = [texts[0], "short", texts[1], texts[0], "short", texts[0], texts[2][:150] + texts[1][:150]]
+    docs = spark.createDataFrame([(k * 3, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    cut, regions = [], suffix_dedup._regions
+
+    def noted(documents, *others):
+        cut.extend(r.doc_id for r in documents.select("doc_id").collect())
+        return regions(documents, *others)
+    monkeypatch.setattr(suffix_dedup, "_regions", noted)
+    found = suffix_dedup.remove_repeats(docs).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == without_repeats(texts)
+    assert sorted(cut) == [0, 3, 6, 12, 18]
+
+
+def test_regions_without_a_partner_send_no_text(spark):
+    rng = np.random.default_rng(13)
+    rows = spark.createDataFrame([(k, k, "".join(rng.choice(list("abcdefgh"), 300))) for k in range(4)]
+                                 + [(4, 4, "x" * 117)], "doc_id long, text_id long, text string")
+    everything = np.full_like(suffix_dedup._repeated_map(rows, 100), 255)
+    regions = suffix_dedup._regions(rows, everything, 100).drop("region")
+    assert regions.select("doc_id").distinct().count() == 5
+    assert [r.doc_id for r in suffix_dedup._different_regions(regions, rows).collect()] == [4]
+
+
 def test_removing_repeats_keeps_no_finished_steps(spark):
     rng = np.random.default_rng(11)
     shared = "".join(rng.choice(list("abcdefgh"), 300))
