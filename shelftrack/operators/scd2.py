@@ -28,10 +28,10 @@ _DAY_MICROS = 86_400_000_000
 
 def latest_per_key(obs: DataFrame, keys: list[str],
                    order: list[str] = ("_loaded_at", "_source_file")) -> DataFrame:
-    """One row per ``keys``: the one with the greatest ``order`` values."""
+    """One row per ``keys``: the one with the greatest ``order`` values.  Rows come out sorted by ``keys``."""
     payload = [c for c in obs.columns if c not in keys and c not in order]
-    best = F.max(F.struct(*order, *payload)).alias("best")
-    return obs.groupBy(*keys).agg(best).select(*keys, *[f"best.{c}" for c in (*order, *payload)])
+    best = Window.partitionBy(*keys).orderBy(F.struct(*order, *payload).desc())
+    return obs.withColumn("_place", F.row_number().over(best)).where("_place = 1").drop("_place")
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,7 +55,8 @@ def _in_buckets(obs: DataFrame, keys: list[str], ts: str, columns: list[str], tr
     order = list(dedup_order or [])
     rows = obs.select(*keys, ts, *columns, *order, bucket.alias("_bucket")).repartition(*keys, "_bucket")
     if order:
-        rows = latest_per_key(rows, [*keys, ts, "_bucket"], order)
+        # The window below needs the same order, so that the observations are sorted once.
+        rows = latest_per_key(rows, [*keys, "_bucket", ts], order)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     return (rows.withColumn("_changed", _differs(tracked, in_bucket).cast("int"))
             .withColumn("_stretch", F.sum("_changed").over(in_bucket)))

@@ -25,7 +25,7 @@ from shelftrack.operators.upsert import (
     upsert_into_table,
     write_raw_days,
 )
-from shelftrack.plans.load import run_load
+from shelftrack.plans.load import LoadPlan, run_load
 from shelftrack.schemas import LEDGER_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_COLUMNS
 from shelftrack.sources.manifest import invalid_manifests, parse_category_manifest
 from shelftrack.sources.snapshot_csv import scan_snapshot_csv, validate_snapshot_files
@@ -162,6 +162,18 @@ def test_load_job_skips_merged_files_and_retries_failed_ones(spark, scratch):
     assert tables[0] == tables[1] and len(tables[0]) == len(old) + 2
 
 
+def test_stored_outcomes_spare_reading_the_lines_again(spark, scratch):
+    lines = _file("good.csv", [_record("1"), _record("2", rating="x")]) + [("bad.csv", 1, "title"), ("bad.csv", 2, "a")]
+    spark.createDataFrame(lines, LINES).write.parquet(f"{scratch}/dropped")
+    plan = LoadPlan(spark.read.parquet(f"{scratch}/dropped"), spark.createDataFrame([], LEDGER_SCHEMA), stage_dir=scratch)
+    plan.files.write.parquet(f"{scratch}/files")
+    plan.files = spark.read.parquet(f"{scratch}/files")
+    assert [r.product_id for r in plan.accepted().collect()] == [1]
+    assert [(r.file_name, r.column_name, r.value) for r in plan.quarantine().collect()] == [("good.csv", "rating", "x")]
+    for rows in (plan.accepted(), plan.quarantine()):
+        assert not [path for path in rows.inputFiles() if "/dropped/" in path]
+
+
 def _dropped_file(spark, folder: str, name: str, records: list[dict]):
     """Write a snapshot file and return it as the stream hands it on."""
     os.makedirs(folder, exist_ok=True)

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from shelftrack.operators.asof import as_of_join
-from shelftrack.operators.scd2 import change_flags, scd2
+from shelftrack.operators.scd2 import _in_buckets, change_flags, scd2
 
 BASE = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 SCHEMA = ("product_id bigint, scraped_at timestamp, title string, brand string, "
@@ -127,3 +127,10 @@ def test_as_of_join_open_interval_reaches_newest_fact(spark):
     fdf = spark.createDataFrame([(1, far)], "product_id bigint, scraped_at timestamp")
     got = as_of_join(fdf, vdf, ["product_id"], "scraped_at").select("label").collect()
     assert [r.label for r in got] == ["only"]
+
+
+def test_observations_are_sorted_once(spark):
+    obs = spark.createDataFrame(_observations(5), SCHEMA)
+    rows = _in_buckets(obs, ["product_id"], "scraped_at", ["title"], ["title"], ["_loaded_at"], 28)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
